@@ -99,11 +99,16 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str,
 
 def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: str | StructType,
            partition_col: str, keys: Sequence[str], order: Sequence[str],
-           largest: bool = False) -> list:
-    """Merge ``batch`` into the table at ``path``; return the touched partitions."""
+           largest: bool = False, reduced: bool = False) -> list:
+    """Merge ``batch`` into the table at ``path``; return the touched partitions.
+
+    ``reduced`` says the batch already holds one row per key.
+    """
     st = as_struct_type(spark, schema)
     columns = [f.name for f in st.fields]
-    winners = pick_per_key(batch.select(*columns), keys, order, largest)
+    winners = batch.select(*columns)
+    if not reduced:
+        winners = pick_per_key(winners, keys, order, largest)
     winners = winners.persist()
     try:
         touched = touched_values(winners, partition_col)
