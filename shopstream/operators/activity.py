@@ -22,18 +22,18 @@ def dau_hourly(active: DataFrame) -> DataFrame:
     return active.groupBy("log_date", "log_hour").agg(F.count("*").alias("dau"))
 
 
-def hour_spine(days: DataFrame, day_col: str = "log_date", hour_col: str = "log_hour") -> DataFrame:
-    """24 rows per day of ``days``: hours ``00`` to ``23``."""
+def fill_hours(hourly: DataFrame, value_col: str = "dau") -> DataFrame:
+    """Align an hourly series to all 24 hours of each day, missing hours as 0.
+
+    Each day's hours (at most 24) fold into a map, which then unfolds over the
+    fixed list of hours: one pass, no join against a spine.
+    """
+    by_day = hourly.groupBy("log_date").agg(
+        F.map_from_entries(F.collect_list(F.struct("log_hour", value_col))).alias("_m"))
     hours = F.array(*[F.lit(h) for h in hours_of_day()])
-    return days.select(day_col).distinct().select(day_col, F.explode(hours).alias(hour_col))
-
-
-def fill_hours(hourly: DataFrame, days: DataFrame, value_col: str = "dau") -> DataFrame:
-    """Align an hourly series to all 24 hours of each day, missing hours as 0."""
-    spine = hour_spine(days)
-    return (spine.join(hourly, ["log_date", "log_hour"], "left")
-            .select("log_date", "log_hour", F.coalesce(F.col(value_col), F.lit(0)).cast("bigint")
-                    .alias(value_col)))
+    out = by_day.select("log_date", "_m", F.explode(hours).alias("log_hour"))
+    return out.select("log_date", "log_hour",
+                      F.coalesce(F.element_at("_m", F.col("log_hour")), F.lit(0)).cast("bigint").alias(value_col))
 
 
 def cumulative_dau(filled: DataFrame) -> DataFrame:
@@ -54,13 +54,29 @@ def hourly_active(launches: DataFrame) -> DataFrame:
     return per_hour.groupBy("log_date", "log_hour").agg(F.count("*").alias("devices"))
 
 
+def device_hours(active: DataFrame) -> DataFrame:
+    """Per day and hour of first launch: devices (``dau``) and, of those, devices
+    on their first recorded day (``new``).
+
+    A device's first day comes from a window over its own rows, at most one per
+    day, so even the busiest device is a short partition; one pass then feeds
+    every daily and hourly device figure.
+    """
+    first_day = F.min("log_date").over(Window.partitionBy("mid"))
+    flagged = active.select("log_date", "log_hour", (F.col("log_date") == first_day).alias("_new"))
+    return flagged.groupBy("log_date", "log_hour").agg(
+        F.count("*").alias("dau"), F.sum(F.col("_new").cast("int")).cast("bigint").alias("new"))
+
+
+def device_days(active: DataFrame) -> DataFrame:
+    """Per active day: ``dau`` and ``new_devices``."""
+    return device_hours(active).groupBy("log_date").agg(
+        F.sum("dau").cast("bigint").alias("dau"), F.sum("new").cast("bigint").alias("new_devices"))
+
+
 def new_devices(active: DataFrame) -> DataFrame:
     """Devices whose first active day is each day; every active day appears."""
-    first = active.groupBy("mid").agg(F.min("log_date").alias("log_date"))
-    counts = first.groupBy("log_date").agg(F.count("*").alias("new_devices"))
-    days = active.select("log_date").distinct()
-    return (days.join(counts, "log_date", "left")
-            .select("log_date", F.coalesce("new_devices", F.lit(0)).cast("bigint").alias("new_devices")))
+    return device_days(active).select("log_date", "new_devices")
 
 
 def approx_dau_by_day(launches: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:

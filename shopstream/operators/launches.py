@@ -47,7 +47,10 @@ def classify_launches(msgs: DataFrame) -> DataFrame:
     """
     j = F.from_json(F.col("value"), LAUNCH_JSON_SCHEMA,
                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = msgs.withColumn("_j", j)
+    # The parsed struct comes out of a one-element generator: filters on the
+    # checks below then stay above it instead of being pushed down with the
+    # JSON parse copied into every predicate, so each message is parsed once.
+    parsed = msgs.select("*", F.explode(F.array(j)).alias("_j"))
     mid_type = F.schema_of_variant(F.col("_j.mid"))
     ts_type = F.schema_of_variant(F.col("_j.ts"))
     ts_text = F.try_variant_get(F.col("_j.ts"), "$", "string")
@@ -111,6 +114,20 @@ def first_launch(launches: DataFrame) -> DataFrame:
                        F.col("_w.ts").alias("ts"), "log_date", F.col("_w.log_hour").alias("log_hour"))
 
 
+def first_launch_with_counts(launches: DataFrame) -> DataFrame:
+    """``first_launch`` plus ``launches``: valid messages of each device-day.
+
+    Copies of a message share its offset, so offsets are made distinct per
+    device-day first; both aggregations combine partially before shuffling.
+    """
+    rows = launches.select("msg_offset", *LAUNCH_COLUMNS)
+    packed = F.struct(*[F.col(c) for c in FIRST_LAUNCH_ORDER], F.col("log_hour"))
+    per_message = rows.groupBy("mid", "log_date", "msg_offset").agg(F.min(packed).alias("_w"))
+    best = per_message.groupBy("mid", "log_date").agg(F.min("_w").alias("_w"), F.count("*").alias("launches"))
+    return best.select("mid", *[F.col(f"_w.{c}").alias(c) for c in TEXT_FIELDS],
+                       F.col("_w.ts").alias("ts"), "log_date", F.col("_w.log_hour").alias("log_hour"), "launches")
+
+
 def seen_pairs(launches: DataFrame) -> DataFrame:
     """The per-day seen set of a set of launches: distinct ``(log_date, mid)``."""
     return launches.select("log_date", "mid").distinct()

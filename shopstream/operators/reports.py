@@ -1,12 +1,18 @@
 """Dashboard reports: headline tiles, today against yesterday by hour, day over
-day, the daily history row and one refresh of the dashboard."""
+day, the daily history row and one refresh of the dashboard.
+
+Each report reads its expensive inputs (the active-device table, the order
+table) once: pairing a day with the day before is done by emitting every value
+twice, under its own day and under the next day, and grouping, rather than by
+joining a result with itself, which would compute it twice.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.operators.activity import dau_by_day, dau_hourly, launch_count, new_devices
+from shopstream.operators.activity import dau_hourly, device_days, device_hours
 from shopstream.operators.revenue import gmv_by_day, gmv_hourly
 
 METRICS = ("dau", "new_mid", "order_amount")
@@ -36,8 +42,15 @@ def hourly_series(active: DataFrame | None, orders: DataFrame | None) -> DataFra
     return out
 
 
-def _shift_day(day: Column, days: int) -> Column:
-    return F.date_add(F.try_to_date(day, "yyyy-MM-dd"), days).cast("string")
+def _next_day(day: Column) -> Column:
+    return F.date_add(F.try_to_date(day, "yyyy-MM-dd"), 1).cast("string")
+
+
+def _own_and_next_day(df: DataFrame, day_col: str) -> DataFrame:
+    """Each row twice: under its day (``_own`` true) and under the next day."""
+    both = F.explode(F.array(F.struct(F.col(day_col).alias("_d"), F.lit(True).alias("_own")),
+                             F.struct(_next_day(F.col(day_col)).alias("_d"), F.lit(False).alias("_own"))))
+    return df.select("*", both.alias("_x")).where(F.col("_x._d").isNotNull())
 
 
 def hourly_comparison(series: DataFrame, metric: str | None = None) -> DataFrame:
@@ -50,17 +63,20 @@ def hourly_comparison(series: DataFrame, metric: str | None = None) -> DataFrame
     if metric is not None:
         series = series.where(F.col("metric") == metric) if metric in HOURLY_METRICS \
             else series.where(F.lit(False))
-    today = series.select("metric", "day", "hour", F.col("value").alias("today"))
-    yesterday = series.select("metric", _shift_day(F.col("day"), 1).alias("day"), "hour",
-                              F.col("value").alias("yesterday"))
-    days = series.select("metric", "day").distinct()
-    both = today.join(yesterday, ["metric", "day", "hour"], "full")
-    return (both.join(days, ["metric", "day"], "left_semi")
+    doubled = _own_and_next_day(series, "day")
+    own = F.col("_x._own")
+    per_hour = doubled.groupBy("metric", F.col("_x._d").alias("day"), "hour").agg(
+        F.max(F.when(own, F.col("value"))).alias("today"),
+        F.max(F.when(~own, F.col("value"))).alias("yesterday"),
+        F.max(own.cast("int")).alias("_has_own"))
+    day_has_value = F.max("_has_own").over(Window.partitionBy("metric", "day"))
+    return (per_hour.withColumn("_day_has_value", day_has_value).where(F.col("_day_has_value") == 1)
             .select("metric", "day", "hour", F.col("today").cast("double"), F.col("yesterday").cast("double")))
 
 
 def _hour_map(hour: Column, value: Column) -> Column:
-    entries = F.collect_list(F.when(value.isNotNull(), F.struct(hour.alias("key"), value.alias("value"))))
+    entries = F.collect_list(F.when(value.isNotNull() & hour.isNotNull(),
+                                    F.struct(hour.alias("key"), value.alias("value"))))
     return F.map_from_entries(F.array_sort(entries))
 
 
@@ -75,13 +91,11 @@ def hourly_payload(comparison: DataFrame) -> DataFrame:
 
 
 def daily_metrics(active: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per day (every launch day and order day): dau, new devices, orders and revenue."""
-    days = (active.select(F.col("log_date").alias("day"))
-            .unionByName(orders.select(F.col("create_date").alias("day"))).distinct())
-    dau = dau_by_day(active).withColumnRenamed("log_date", "day")
-    new = new_devices(active).withColumnRenamed("log_date", "day")
-    gmv = gmv_by_day(orders).withColumnRenamed("create_date", "day")
-    return days.join(dau, "day", "left").join(new, "day", "left").join(gmv, "day", "left")
+    """Per day (every launch day and order day): ``dau``, ``new_devices``,
+    ``orders`` and ``order_amount``, each side read once."""
+    devices = device_days(active).withColumnRenamed("log_date", "day")
+    revenue = gmv_by_day(orders).withColumnRenamed("create_date", "day")
+    return devices.join(revenue, "day", "full")
 
 
 def _tile(pos: int, metric: str, value: Column) -> Column:
@@ -102,11 +116,19 @@ def kpi_summary(active: DataFrame, orders: DataFrame) -> DataFrame:
     return wide.select("day", tiles.alias("t")).select("day", "t.pos", "t.id", "t.name", "t.value")
 
 
-def metrics_history(active: DataFrame, launches: DataFrame, orders: DataFrame) -> DataFrame:
-    """One report row per day: devices, new devices, raw launches, orders, revenue."""
-    wide = daily_metrics(active, orders)
-    counts = launch_count(launches).withColumnRenamed("log_date", "day")
-    out = wide.join(counts, "day", "left")
+def metrics_history(active_with_launches: DataFrame, orders: DataFrame) -> DataFrame:
+    """One report row per day: devices, new devices, raw launches, orders, revenue.
+
+    ``active_with_launches`` is the active-device table with each device-day's
+    ``launches`` (see ``launches.first_launch_with_counts``), so the launch log
+    is parsed once for both figures.
+    """
+    devices = device_days(active_with_launches).withColumnRenamed("log_date", "day")
+    counts = (active_with_launches.groupBy(F.col("log_date").alias("day"))
+              .agg(F.sum("launches").cast("bigint").alias("launches")))
+    revenue = gmv_by_day(orders).withColumnRenamed("create_date", "day")
+    out = devices.join(counts, "day").join(revenue, "day", "full")
+
     def zero(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
 
@@ -118,52 +140,81 @@ def day_over_day(active: DataFrame, orders: DataFrame) -> DataFrame:
     """Percent change of each headline metric on the calendar day before.
 
     Each metric runs over a gap-free calendar from its first to its last day
-    (a missing day is 0 for device counts, NULL for revenue); the day before is
-    found by a join on the shifted day, so no step gathers a metric in one task.
+    (a missing day is 0 for device counts, NULL for revenue).  A metric's daily
+    values fold into one map per metric, whose size is the number of days with
+    data (bounded by the calendar, not by the data volume); the calendar then
+    unfolds from it with each day's value and the value of the day before.
     """
-    dau = dau_by_day(active).select(F.lit("dau").alias("metric"), F.col("log_date").alias("day"),
-                                    F.col("dau").cast("double").alias("value"))
-    new = new_devices(active).select(F.lit("new_mid").alias("metric"), F.col("log_date").alias("day"),
-                                     F.col("new_devices").cast("double").alias("value"))
-    gmv = gmv_by_day(orders).select(F.lit("order_amount").alias("metric"), F.col("create_date").alias("day"),
-                                    F.col("order_amount").alias("value"))
-    daily = dau.unionByName(new).unionByName(gmv).withColumn("d", F.try_to_date("day", "yyyy-MM-dd"))
-    daily = daily.where(F.col("d").isNotNull()).drop("day")
-    bounds = daily.groupBy("metric").agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-    spine = bounds.select("metric", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("d"))
-    filled = spine.join(daily, ["metric", "d"], "left").select(
-        "metric", "d", F.when(F.col("metric").isin(*ZERO_WHEN_MISSING), F.coalesce("value", F.lit(0.0)))
-        .otherwise(F.col("value")).alias("value"))
-    prev = filled.select("metric", F.date_add("d", 1).alias("d"), F.col("value").alias("prev"))
-    out = filled.join(prev, ["metric", "d"], "left")
+    wide = daily_metrics(active, orders).withColumn("d", F.try_to_date("day", "yyyy-MM-dd"))
+    values = F.explode(F.array(
+        F.struct(F.lit("dau").alias("metric"), F.col("dau").cast("double").alias("value"),
+                 F.col("dau").isNotNull().alias("present")),
+        F.struct(F.lit("new_mid").alias("metric"), F.col("new_devices").cast("double").alias("value"),
+                 F.col("new_devices").isNotNull().alias("present")),
+        F.struct(F.lit("order_amount").alias("metric"), F.col("order_amount").alias("value"),
+                 F.col("orders").isNotNull().alias("present"))))
+    daily = (wide.where(F.col("d").isNotNull()).select("d", values.alias("v"))
+             .where(F.col("v.present")).select("v.metric", "d", "v.value"))
+    per_metric = daily.groupBy("metric").agg(
+        F.min("d").alias("lo"), F.max("d").alias("hi"),
+        F.map_from_entries(F.collect_list(F.struct("d", "value"))).alias("m"))
+    cal = per_metric.select("metric", "lo", "m", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY")))
+                            .alias("d"))
+    zero = F.col("metric").isin(*ZERO_WHEN_MISSING)
+
+    def value_on(d: Column) -> Column:
+        v = F.element_at("m", d)
+        return F.when(zero, F.coalesce(v, F.lit(0.0))).otherwise(v)
+
+    prev = F.when(F.col("d") > F.col("lo"), value_on(F.date_sub("d", 1)))
+    out = cal.select("metric", F.col("d").cast("string").alias("day"), value_on(F.col("d")).alias("value"),
+                     prev.alias("prev"))
     pct = F.when(F.col("prev") != 0, F.lit(100.0) * (F.col("value") - F.col("prev")) / F.col("prev"))
-    return out.select("metric", F.col("d").cast("string").alias("day"), "value", "prev", pct.alias("pct"))
+    return out.select("metric", "day", "value", "prev", pct.alias("pct"))
 
 
 def dashboard_refresh(active: DataFrame, orders: DataFrame, day: str) -> DataFrame:
     """One refresh for ``day``: a ``total`` panel (JSON array of the three tiles)
     and ``dau`` / ``order_amount`` panels (JSON of yesterday's and today's hourly
-    maps).  Reads only the two days from day-partitioned tables, except the
-    new-device count, which needs each device's first day."""
+    maps).
+
+    Hourly device and revenue figures of the day and the day before are stacked
+    and folded by one global aggregation, so each table is read once; the
+    order table is filtered to the two days (partition pruning when stored),
+    and the device side needs the whole history for first days.
+    """
     yday = F.date_sub(F.to_date(F.lit(day)), 1).cast("string")
-    dau_v = active.where(F.col("log_date") == day).agg(F.count("*").alias("v"))
-    first_day = active.groupBy("mid").agg(F.min("log_date").alias("first"))
-    new_v = first_day.where(F.col("first") == day).agg(F.count("*").alias("v"))
-    gmv_v = orders.where(F.col("create_date") == day).agg(F.sum("total_amount").cast("double").alias("v"))
-    total = dau_v.select(F.lit("total").alias("panel"), F.to_json(_tiles(
-        F.col("v"), new_v.scalar(), gmv_v.scalar()).alias("t")).alias("payload"))
-
-    def panel(name: str, hourly: DataFrame, day_col: str, hour_col: str, value: Column) -> DataFrame:
-        maps = hourly.agg(
-            _hour_map(F.when(F.col(day_col) == yday, F.col(hour_col)), F.when(F.col(day_col) == yday, value))
-            .alias("yesterday"),
-            _hour_map(F.when(F.col(day_col) == day, F.col(hour_col)), F.when(F.col(day_col) == day, value))
-            .alias("today"))
-        return maps.select(F.lit(name).alias("panel"), F.to_json(F.struct("yesterday", "today")).alias("payload"))
-
-    dau_hours = active.where((F.col("log_date") == day) | (F.col("log_date") == yday)).groupBy(
-        "log_date", "log_hour").agg(F.count("*").cast("double").alias("v"))
-    gmv_hours = orders.where((F.col("create_date") == day) | (F.col("create_date") == yday)).groupBy(
-        "create_date", "create_hour").agg(F.sum("total_amount").cast("double").alias("v"))
-    return (total.unionByName(panel("dau", dau_hours, "log_date", "log_hour", F.col("v")))
-            .unionByName(panel("order_amount", gmv_hours, "create_date", "create_hour", F.col("v"))))
+    devices = device_hours(active).where((F.col("log_date") == day) | (F.col("log_date") == yday)).select(
+        F.lit("dau").alias("metric"), F.col("log_date").alias("day"), F.col("log_hour").alias("hour"),
+        F.col("dau").cast("double").alias("value"), F.col("new").cast("double").alias("new"),
+        F.lit(None).cast("decimal(38,2)").alias("amount"))
+    two_days = orders.where((F.col("create_date") == day) | (F.col("create_date") == yday))
+    revenue = two_days.groupBy("create_date", "create_hour").agg(F.sum("total_amount").alias("amount")).select(
+        F.lit("order_amount").alias("metric"), F.col("create_date").alias("day"),
+        F.col("create_hour").alias("hour"), F.col("amount").cast("double").alias("value"),
+        F.lit(None).cast("double").alias("new"), F.col("amount").cast("decimal(38,2)").alias("amount"))
+    rows = devices.unionByName(revenue)
+
+    def is_(metric: str, on: Column) -> Column:
+        return (F.col("metric") == metric) & (F.col("day") == on)
+
+    def hour_map(metric: str, on: Column) -> Column:
+        return _hour_map(F.when(is_(metric, on), F.col("hour")), F.when(is_(metric, on), F.col("value")))
+
+    today = F.lit(day)
+    folded = rows.agg(
+        F.coalesce(F.sum(F.when(is_("dau", today), F.col("value"))), F.lit(0.0)).alias("dau"),
+        F.coalesce(F.sum(F.when(is_("dau", today), F.col("new"))), F.lit(0.0)).alias("new_mid"),
+        F.sum(F.when(is_("order_amount", today), F.col("amount"))).cast("double").alias("order_amount"),
+        hour_map("dau", yday).alias("dau_y"), hour_map("dau", today).alias("dau_t"),
+        hour_map("order_amount", yday).alias("gmv_y"), hour_map("order_amount", today).alias("gmv_t"))
+    panels = F.explode(F.array(
+        F.struct(F.lit("total").alias("panel"),
+                 F.to_json(_tiles(F.col("dau"), F.col("new_mid"), F.col("order_amount"))).alias("payload")),
+        F.struct(F.lit("dau").alias("panel"),
+                 F.to_json(F.struct(F.col("dau_y").alias("yesterday"), F.col("dau_t").alias("today")))
+                 .alias("payload")),
+        F.struct(F.lit("order_amount").alias("panel"),
+                 F.to_json(F.struct(F.col("gmv_y").alias("yesterday"), F.col("gmv_t").alias("today")))
+                 .alias("payload"))))
+    return folded.select(panels.alias("p")).select("p.panel", "p.payload")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shopstream.operators import changes, launches, sales
 from shopstream.session import table_path
 from shopstream.sources.changelog import DEFAULT_SUBSCRIPTION, subscribe
+from shopstream.sources.tables import spread
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -16,7 +17,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def launch_msgs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "launch_msgs")
+    return spread(table(spark, tables_dir, "launch_msgs"))
 
 
 def valid_launches(spark: SparkSession, tables_dir: str, per_message: bool = True) -> DataFrame:
@@ -31,7 +32,7 @@ def active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def subscribed_rows(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_SUBSCRIPTION
                     ) -> DataFrame:
     """Row-data entries of the subscribed database."""
-    return changes.row_changes(subscribe(table(spark, tables_dir, "binlog_entries"), pattern))
+    return changes.row_changes(subscribe(spread(table(spark, tables_dir, "binlog_entries")), pattern))
 
 
 def change_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def write_order_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> N
 def backfill_active_devices(spark: SparkSession, launch_path: str, table: str, rejects: str) -> list:
     """Rebuild the active-device table from a whole launch history, including
     launches too late for the stream; invalid messages go to ``rejects``."""
-    classified = launches.classify_launches(spark.read.parquet(launch_path))
+    classified = launches.classify_launches(tables.spread(spark.read.parquet(launch_path)))
     write_launch_rejects(spark, classified.where(F.col("reason").isNotNull()), rejects)
     valid = classified.where(F.col("reason").isNull())
     return tables.upsert(spark, launches.first_launch(valid), table, launches.LAUNCH_TABLE_SCHEMA,
@@ -76,7 +76,7 @@ def backfill_orders(spark: SparkSession, change_log_path: str, table: str, rejec
                     pattern: str = DEFAULT_SUBSCRIPTION) -> list:
     """Rebuild the order table from the whole change log; invalid order records
     go to ``rejects``."""
-    entries = changes.row_changes(subscribe(spark.read.parquet(change_log_path), pattern))
+    entries = changes.row_changes(subscribe(tables.spread(spark.read.parquet(change_log_path)), pattern))
     classified = changes.classify_orders(changes.order_inserts(changes.flatten_after_images(entries)))
     write_order_rejects(spark, classified.where(F.col("reason").isNotNull()), rejects)
     valid = classified.where(F.col("reason").isNull()).drop("reason")
@@ -87,7 +87,7 @@ def build_sale_detail(spark: SparkSession, change_log_path: str, sku_path: str,
                       pattern: str = DEFAULT_SUBSCRIPTION) -> None:
     """Build the sale-detail table, partitioned by ``dt``; a rerun replaces the
     days it writes."""
-    entries = changes.row_changes(subscribe(spark.read.parquet(change_log_path), pattern))
+    entries = changes.row_changes(subscribe(tables.spread(spark.read.parquet(change_log_path)), pattern))
     records = changes.flatten_after_images(entries)
     detail = sales.sale_detail(sales.order_lines(records), changes.latest_orders(changes.parse_orders(records)),
                                changes.user_profiles_latest(records), spark.read.parquet(sku_path))

@@ -46,13 +46,11 @@ def dau_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fill_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    active = inputs.active_devices(spark, tables_dir)
-    return activity.fill_hours(activity.dau_hourly(active), active)
+    return activity.fill_hours(activity.dau_hourly(inputs.active_devices(spark, tables_dir)))
 
 
 def cumulative_dau(spark: SparkSession, tables_dir: str) -> DataFrame:
-    active = inputs.active_devices(spark, tables_dir)
-    return activity.cumulative_dau(activity.fill_hours(activity.dau_hourly(active), active))
+    return activity.cumulative_dau(activity.fill_hours(activity.dau_hourly(inputs.active_devices(spark, tables_dir))))
 
 
 def launch_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,9 +97,8 @@ def day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metrics_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.metrics_history(inputs.active_devices(spark, tables_dir),
-                                   inputs.valid_launches(spark, tables_dir, per_message=False),
-                                   inputs.orders(spark, tables_dir))
+    valid = inputs.valid_launches(spark, tables_dir, per_message=False)
+    return reports.metrics_history(launches.first_launch_with_counts(valid), inputs.orders(spark, tables_dir))
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, day: str = "2026-03-15") -> DataFrame:

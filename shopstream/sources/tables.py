@@ -137,3 +137,14 @@ def replace_table_partitions(spark: SparkSession, df: DataFrame, path: str,
     """Write a computed table, replacing the partitions it holds (a rerun of the
     same days gives the same table)."""
     overwrite_partitions(spark, df, path, partition_col)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over the session's task slots when it arrives in
+    fewer splits than that (a few large row groups), so CPU-heavy parsing that
+    follows runs in parallel.  Inputs with enough splits are left as they are,
+    which is the case for any large table."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
