@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.calendar import hours_of_day, local_day
 
-# relative standard deviation asked of the distinct-count sketch: 1%, so the
-# stated 5% bound is five standard errors away
-SKETCH_RSD = 0.01
+# log2 of the sketch's register count: relative standard error about 0.8%, so
+# a 5% bound is six standard errors away; small groups stay exact lists
+SKETCH_LG_K = 14
 
 
 def dau_by_day(active: DataFrame) -> DataFrame:
@@ -79,16 +79,21 @@ def new_devices(active: DataFrame) -> DataFrame:
     return device_days(active).select("log_date", "new_devices")
 
 
-def approx_dau_by_day(launches: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct devices per day, one pass, no dedup."""
-    return launches.groupBy("log_date").agg(
-        F.approx_count_distinct("mid", rsd).cast("double").alias("dau_estimate"))
+def _distinct_estimate(mid, lg_k: int):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(mid, lg_k)).cast("double")
 
 
-def approx_hourly_active(launches: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct devices per day and hour."""
+def approx_dau_by_day(launches: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Distinct devices per day from a mergeable HLL sketch, in one pass with
+    no dedup: each task sketches its rows, and sketches merge after the shuffle.
+    Small days are counted exactly by the sketch's list mode."""
+    return launches.groupBy("log_date").agg(_distinct_estimate(F.col("mid"), lg_k).alias("dau_estimate"))
+
+
+def approx_hourly_active(launches: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Distinct devices per day and hour from a mergeable HLL sketch."""
     return launches.groupBy("log_date", "log_hour").agg(
-        F.approx_count_distinct("mid", rsd).cast("double").alias("devices_estimate"))
+        _distinct_estimate(F.col("mid"), lg_k).alias("devices_estimate"))
 
 
 def dau_by_local_day(launches: DataFrame, tz: str = "Asia/Shanghai") -> DataFrame:
