@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopstream.operators.documents import bucket_of, latest_writes
 from shopstream.sources import tables
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 
 
 def collection_schema(body: Sequence[tuple[str, str]]) -> str:

@@ -93,10 +93,18 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str,
                          partition_col: str | Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df``; others stay."""
     cols = [partition_col] if isinstance(partition_col, str) else list(partition_col)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
 
 
+def clustered(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Group rows by partition value before a partitioned write, so each value
+    is written as a few files rather than one per task.  The rebalance lets
+    AQE split a large value (a busy day) into several tasks and merge small
+    ones, so no partition value lands in a single task."""
+    return df.hint("rebalance", *cols)
+
+
 def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: str | StructType,
            partition_col: str, keys: Sequence[str], order: Sequence[str],
            largest: bool = False, reduced: bool = False) -> list:
@@ -122,7 +130,7 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: str | Struc
             cond = cond | part.isNull()
         merged = pick_per_key(existing.where(cond).unionByName(winners), keys, order, largest)
         staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        clustered(merged, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         try:
             overwrite_partitions(spark, spark.read.schema(st).parquet(staging), path, partition_col)
         finally:
