@@ -9,7 +9,7 @@ joining a result with itself, which would compute it twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.operators.activity import dau_hourly, device_days, device_hours
@@ -64,14 +64,18 @@ def hourly_comparison(series: DataFrame, metric: str | None = None) -> DataFrame
         series = series.where(F.col("metric") == metric) if metric in HOURLY_METRICS \
             else series.where(F.lit(False))
     doubled = _own_and_next_day(series, "day")
-    own = F.col("_x._own")
-    per_hour = doubled.groupBy("metric", F.col("_x._d").alias("day"), "hour").agg(
-        F.max(F.when(own, F.col("value"))).alias("today"),
-        F.max(F.when(~own, F.col("value"))).alias("yesterday"),
-        F.max(own.cast("int")).alias("_has_own"))
-    day_has_value = F.max("_has_own").over(Window.partitionBy("metric", "day"))
-    return (per_hour.withColumn("_day_has_value", day_has_value).where(F.col("_day_has_value") == 1)
-            .select("metric", "day", "hour", F.col("today").cast("double"), F.col("yesterday").cast("double")))
+    # per metric and day at most 48 values (24 own hours, 24 of the day before)
+    per_day = doubled.groupBy("metric", F.col("_x._d").alias("day")).agg(F.collect_list(
+        F.struct("hour", F.col("_x._own").alias("own"), "value")).alias("vals"))
+    per_day = per_day.where(F.exists("vals", lambda v: v["own"]))
+    rows = per_day.select("metric", "day", "vals",
+                          F.explode(F.array_distinct(F.transform("vals", lambda v: v["hour"]))).alias("hour"))
+
+    def pick(own: bool) -> Column:
+        match = F.filter("vals", lambda v: (v["hour"] == F.col("hour")) & (v["own"] == F.lit(own)))
+        return F.try_element_at(match, F.lit(1))["value"].cast("double")
+
+    return rows.select("metric", "day", "hour", pick(True).alias("today"), pick(False).alias("yesterday"))
 
 
 def _hour_map(hour: Column, value: Column) -> Column:

@@ -122,6 +122,10 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: str | Struc
         touched = touched_values(winners, partition_col)
         if not touched:
             return []
+        if not path_exists(spark, path):
+            # a new table: nothing to merge with, so write it in place
+            clustered(winners, [partition_col]).write.partitionBy(partition_col).parquet(path)
+            return touched
         existing = read_table(spark, path, st)
         part = F.col(partition_col)
         present = [v for v in touched if v is not None]
