@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.calendar import whole_years
 from shopstream.functions.values import field, integer, money
 from shopstream.operators.changes import _latest_record, records_of
+from shopstream.operators.search import text_match
 
 SALE_DETAIL_COLUMNS = ["order_detail_id", "order_id", "user_id", "sku_id", "user_gender", "user_age",
                        "user_level", "sku_price", "sku_name", "sku_tm_id", "sku_num", "dt"]
@@ -83,3 +84,31 @@ def sales_by_name(sales: DataFrame) -> DataFrame:
     """Units sold per exact product name."""
     return (sales.where(F.col("sku_name").isNotNull()).groupBy("sku_name")
             .agg(F.coalesce(F.sum("sku_num"), F.lit(0)).cast("bigint").alias("num")))
+
+
+def sale_search(sales: DataFrame, day: str, keyword: str, offset: int = 0, size: int = 5) -> DataFrame:
+    """The sale page's search: one row with the day's matching lines.
+
+    A line matches when its product name shares a token with ``keyword`` (an
+    empty keyword matches every line of the day).  ``total`` counts all
+    matches; ``detail`` is one page ordered by line id; ``age_share`` and
+    ``gender_share`` are the shares of the matches.  The day filter prunes a
+    day-partitioned table; page and shares are bounded arrays.
+    """
+    day_rows = sales.where(F.col("dt") == day)
+    hits = day_rows if not keyword.strip() else text_match(day_rows, "sku_name", keyword)
+    page = hits.orderBy("order_detail_id").offset(offset).limit(size)
+    detail = page.agg(F.array_sort(F.collect_list(F.struct(*SALE_DETAIL_COLUMNS))).alias("detail"))
+
+    def share_array(shares: DataFrame, names: list[str]) -> DataFrame:
+        pos = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("name"))
+        return shares.agg(F.transform(
+            F.array_sort(F.collect_list(F.struct(pos.alias("i"), "name", "value", "pct"))),
+            lambda x: F.struct(x["name"].alias("name"), x["value"].alias("value"), x["pct"].alias("pct")))
+            .alias("s"))
+
+    ages = share_array(age_band_share(hits), [n for n, _ in AGE_BANDS])
+    genders = share_array(gender_share(hits), [n for n, _ in GENDER_LABELS])
+    return hits.agg(F.count("*").alias("total")).select(
+        "total", detail.scalar().alias("detail"), ages.scalar().alias("age_share"),
+        genders.scalar().alias("gender_share"))

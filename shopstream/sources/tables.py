@@ -64,6 +64,18 @@ def read_table(spark: SparkSession, path: str, schema: str | StructType) -> Data
     return spark.read.schema(st).parquet(path)
 
 
+def scan_day(spark: SparkSession, path: str, schema: str | StructType, day_col: str, day: str) -> DataFrame:
+    """One day of a day-partitioned table; the filter prunes to that folder."""
+    return read_table(spark, path, schema).where(F.col(day_col) == day)
+
+
+def scan_day_jdbc(spark: SparkSession, url: str, table: str, day_col: str, day: str,
+                  properties: dict[str, str] | None = None) -> DataFrame:
+    """One day of a serving table over JDBC; the day filter is pushed to the
+    database."""
+    return spark.read.jdbc(url, table, properties=properties or {}).where(F.col(day_col) == day)
+
+
 def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  largest: bool = False) -> DataFrame:
     """One row per key: the row smallest (or largest) by ``order``.

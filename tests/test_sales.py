@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from shopstream.operators import sales
 
 SALES_SCHEMA = "dt STRING, user_gender STRING, user_age INT, sku_name STRING, sku_num BIGINT"
@@ -36,3 +38,21 @@ def test_detail_joins_orders_users_and_products(spark):
     assert set(got) == {"l1", "l3"}
     assert (got["l1"].user_age, got["l1"].sku_tm_id, got["l1"].sku_num, float(got["l1"].sku_price)) == (23, "3", 2, 1.5)
     assert (got["l3"].sku_tm_id, got["l3"].sku_num, got["l3"].sku_price) == (None, None, None)
+
+
+def test_sale_search_against_plain_filters(spark, small_dir):
+    from shopstream.operators.search import text_match
+    from shopstream.plans import queries
+    detail = queries.sale_detail(spark, small_dir)
+    day = detail.groupBy("dt").count().orderBy(F.desc("count"), "dt").first().dt
+    hits = text_match(detail.where(F.col("dt") == day), "sku_name", "runner")
+    r = sales.sale_search(detail, day, "runner", 0, 3).first()
+    assert r.total == hits.count()
+    ids = [x.order_detail_id for x in hits.orderBy("order_detail_id").limit(3).collect()]
+    assert [x.order_detail_id for x in r.detail] == ids
+    assert [a.name for a in r.age_share] == ["under_20", "20_to_30", "over_30"]
+    assert sum(g.value for g in r.gender_share) <= r.total
+    everything = sales.sale_search(detail, day, "", 0, 3).first()
+    assert everything.total == detail.where(F.col("dt") == day).count()
+    none = sales.sale_search(detail, "1999-01-01", "runner").first()
+    assert (none.total, none.detail, none.age_share) == (0, [], [])
