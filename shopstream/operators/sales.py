@@ -99,16 +99,17 @@ def sale_search(sales: DataFrame, day: str, keyword: str, offset: int = 0, size:
     hits = day_rows if not keyword.strip() else text_match(day_rows, "sku_name", keyword)
     page = hits.orderBy("order_detail_id").offset(offset).limit(size)
     detail = page.agg(F.array_sort(F.collect_list(F.struct(*SALE_DETAIL_COLUMNS))).alias("detail"))
-
-    def share_array(shares: DataFrame, names: list[str]) -> DataFrame:
-        pos = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("name"))
-        return shares.agg(F.transform(
-            F.array_sort(F.collect_list(F.struct(pos.alias("i"), "name", "value", "pct"))),
-            lambda x: F.struct(x["name"].alias("name"), x["value"].alias("value"), x["pct"].alias("pct")))
-            .alias("s"))
-
-    ages = share_array(age_band_share(hits), [n for n, _ in AGE_BANDS])
-    genders = share_array(gender_share(hits), [n for n, _ in GENDER_LABELS])
-    return hits.agg(F.count("*").alias("total")).select(
-        "total", detail.scalar().alias("detail"), ages.scalar().alias("age_share"),
-        genders.scalar().alias("gender_share"))
+    age, gender = F.col("user_age"), F.col("user_gender")
+    counts = [_count_if(rule(age)) for _, rule in AGE_BANDS] + [_count_if(gender == c) for _, c in GENDER_LABELS]
+    folded = hits.agg(F.count("*").alias("total"), *[c.alias(f"_{i}") for i, c in enumerate(counts)])
+
+    def shares(first: int, names: list[str]) -> Column:
+        items = [F.struct(F.lit(n).alias("name"), F.col(f"_{first + i}").cast("bigint").alias("value"),
+                          (F.lit(100.0) * F.col(f"_{first + i}") / F.col("total")).alias("pct"))
+                 for i, n in enumerate(names)]
+        return F.when(F.col("total") > 0, F.array(*items)).otherwise(F.array().cast(
+            "array<struct<name:string,value:bigint,pct:double>>"))
+
+    return folded.select("total", detail.scalar().alias("detail"),
+                         shares(0, [n for n, _ in AGE_BANDS]).alias("age_share"),
+                         shares(len(AGE_BANDS), [n for n, _ in GENDER_LABELS]).alias("gender_share"))
