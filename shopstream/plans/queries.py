@@ -8,7 +8,6 @@ They read the landed tables (``launch_msgs``, ``binlog_entries``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopstream.operators import activity, changes, launches, reports, revenue, sales, search
 from shopstream.plans import inputs
