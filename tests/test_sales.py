@@ -25,6 +25,7 @@ def test_age_and_gender_shares(spark):
 
 
 def test_detail_joins_orders_users_and_products(spark):
+    # invented lines (one of an unknown order, one with a bad price), one order, one buyer, one product
     lines = spark.createDataFrame([("l1", "o1", "7", "x", "1.50", "2"), ("l2", "o9", "7", "x", "1.50", "2"),
                                    ("l3", "o1", "8", "y", "bad", "2.5")],
                                   "order_detail_id STRING, order_id STRING, sku_id STRING, sku_name STRING, "
