@@ -50,3 +50,9 @@ def test_day_filter_prunes_stored_partitions(spark, small_dir, work_dir):
 def test_column_pruning_reaches_the_scan(spark, small_dir):
     plan = _plan(queries.gmv_by_day(spark, small_dir))
     assert "execute_time" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("name,partial", [("first_launch", "partial_min"), ("gmv_by_day", "partial_max"),
+                                          ("order_current_state", "partial_max_by")])
+def test_winners_combine_before_the_shuffle(spark, small_dir, name, partial):
+    assert partial in _plan(getattr(queries, name)(spark, small_dir))
