@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
+# epoch milliseconds of the years 1 to 9999, the days that a date column can hold
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 # create_time as written by the shop database: yyyy-MM-dd HH:mm:ss
-CREATE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+CREATE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # a bare ISO day
-DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -69,11 +71,6 @@ def text_day(create_time: Column | str) -> Column:
     return F.substring(_col(create_time), 1, 10)
 
 
-def text_hour(create_time: Column | str) -> Column:
-    """Hour part of a zone-less ``yyyy-MM-dd HH:mm:ss`` text."""
-    return F.substring(_col(create_time), 12, 2)
-
-
 def parse_day(text: Column | str) -> Column:
     """A ``yyyy-MM-dd`` text as DATE; NULL when malformed or not a real date."""
     c = _col(text)

@@ -33,7 +33,7 @@ def dictionary_pattern(words: DataFrame, word_col: str = "word") -> Column:
     Han character; a letter run may not cross the start of a word.  The pattern
     is assembled by Spark from the word table, never on the driver.
     """
-    quoted = F.concat(F.lit(r"\Q"), F.col("w"), F.lit(r"\E"))
+    quoted = F.concat(F.lit(r"\Q"), F.replace("w", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
     ordered = F.array_sort(
         F.collect_set(quoted),
         lambda a, b: F.when(F.length(a) > F.length(b), -1)

@@ -79,6 +79,19 @@ def new_devices(active: DataFrame) -> DataFrame:
     return device_days(active).select("log_date", "new_devices")
 
 
+def device_retention(active: DataFrame) -> DataFrame:
+    """Of each day's new devices, how many are active so many days later.
+
+    The first day comes from a window over a device's own days; the cohort's size is the count at day 0.
+    """
+    first_day = F.min("log_date").over(Window.partitionBy("mid"))
+    number = F.datediff(F.to_date("log_date"), F.to_date("first_day"))
+    counts = (active.select("log_date", first_day.alias("first_day")).groupBy("first_day", number.alias("day_number"))
+              .agg(F.count("*").alias("devices")))
+    cohort = F.max(F.when(F.col("day_number") == 0, F.col("devices"))).over(Window.partitionBy("first_day"))
+    return counts.withColumn("cohort", cohort).withColumn("pct", F.lit(100.0) * F.col("devices") / F.col("cohort"))
+
+
 def _distinct_estimate(mid, lg_k: int):
     return F.hll_sketch_estimate(F.hll_sketch_agg(mid, lg_k)).cast("double")
 

@@ -12,7 +12,6 @@ from shopstream.functions.calendar import is_create_time, parse_day, text_day
 from shopstream.functions.values import field, integer, money
 
 DEFAULT_ROUTES = [("order_info", "INSERT", "shop_order")]
-ORDER_TOPIC = "shop_order"
 ROUTE_SCHEMA = "table_name STRING, event_type STRING, topic STRING"
 
 

@@ -4,7 +4,8 @@ A launch message's value is a JSON object with ``mid`` (device), ``uid``,
 ``appid``, ``area``, ``os``, ``ch`` (channel), ``type``, ``vs`` (version) and
 ``ts`` (epoch milliseconds).  The JSON is parsed once with an explicit schema;
 ``mid`` and ``ts`` are read as VARIANT so a JSON string can be told from a
-number, and unparseable text lands in a corrupt-record column.
+number. The text is parsed as the only member of an array, so text after the
+object, or a second object, makes the message invalid.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.calendar import MS_PER_DAY, utc_day, utc_day_start_ms, utc_hour
+from shopstream.functions.calendar import FIRST_MS, LAST_MS, MS_PER_DAY, utc_day, utc_day_start_ms, utc_hour
 
 TEXT_FIELDS = ["uid", "appid", "area", "os", "ch", "type", "vs"]
 LAUNCH_COLUMNS = ["mid", *TEXT_FIELDS, "ts", "log_date", "log_hour"]
@@ -21,7 +22,7 @@ PARSED_COLUMNS = ["msg_offset", *LAUNCH_COLUMNS]
 FIRST_LAUNCH_ORDER = ["ts", *TEXT_FIELDS]
 
 LAUNCH_JSON_SCHEMA = ("mid VARIANT, uid STRING, appid STRING, area STRING, os STRING, ch STRING, "
-                      "type STRING, vs STRING, ts VARIANT, _corrupt_record STRING")
+                      "type STRING, vs STRING, ts VARIANT")
 LAUNCH_TABLE_SCHEMA = ("mid STRING, uid STRING, appid STRING, area STRING, os STRING, ch STRING, "
                        "type STRING, vs STRING, ts BIGINT, log_hour STRING, log_date STRING")
 PARSED_SCHEMA = ("msg_offset BIGINT, mid STRING, uid STRING, appid STRING, area STRING, os STRING, "
@@ -30,12 +31,16 @@ REJECT_REASONS = ["bad_json", "no_mid", "bad_ts", "future_ts"]
 
 # a ts is usable up to one day after the broker received the message
 FUTURE_SLACK_MS = MS_PER_DAY
+# an object from the first character that is not white space to the last
+_OBJECT = r"(?s)^\s*\{.*\}\s*\z"
 _INTEGRAL_DECIMAL = r"^DECIMAL\(\d+,0\)$"
 
 
 def _is_integer_ts(ts_type: Column, ts_text: Column) -> Column:
-    return ((ts_type == "BIGINT") | ts_type.rlike(_INTEGRAL_DECIMAL)
-            | ((ts_type == "STRING") & ts_text.rlike(r"^[0-9]+$")))
+    # A decimal without a fraction may have been written with one, as in 1.0: the text tells.
+    written = F.get_json_object("value", "$.ts")
+    return ((ts_type == "BIGINT") | (ts_type.rlike(_INTEGRAL_DECIMAL) & written.rlike(r"^-?[0-9]+\z"))
+            | ((ts_type == "STRING") & ts_text.rlike(r"^[0-9]+\z")))
 
 
 def classify_launches(msgs: DataFrame) -> DataFrame:
@@ -45,28 +50,29 @@ def classify_launches(msgs: DataFrame) -> DataFrame:
     and ``reason`` (NULL for a valid launch).  Stateless, so it serves the batch
     backfill and the stream alike.
     """
-    j = F.from_json(F.col("value"), LAUNCH_JSON_SCHEMA,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    found = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), f"ARRAY<STRUCT<{LAUNCH_JSON_SCHEMA}>>",
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # The parsed struct comes out of a one-element generator: filters on the
     # checks below then stay above it instead of being pushed down with the
     # JSON parse copied into every predicate, so each message is parsed once.
-    parsed = msgs.select("*", F.explode(F.array(j)).alias("_j"))
+    parsed = msgs.select("*", F.explode(F.array(found)).alias("_found")).select(
+        "*", F.when((F.size("_found") == 1) & F.col("value").rlike(_OBJECT), F.get("_found", F.lit(0))).alias("_j"))
     mid_type = F.schema_of_variant(F.col("_j.mid"))
     ts_type = F.schema_of_variant(F.col("_j.ts"))
     ts_text = F.try_variant_get(F.col("_j.ts"), "$", "string")
     ts_num = ts_text.try_cast("decimal(38,0)")
     limit_ms = (F.unix_millis(F.col("msg_time").cast("timestamp")) + F.lit(FUTURE_SLACK_MS))
     mid = F.try_variant_get(F.col("_j.mid"), "$", "string")
-    reason = (F.when(F.col("value").isNull() | F.col("_j").isNull()
-                     | F.col("_j._corrupt_record").isNotNull(), F.lit("bad_json"))
+    reason = (F.when(F.col("value").isNull() | F.col("_j").isNull(), F.lit("bad_json"))
               .when(F.coalesce(mid_type != "STRING", F.lit(True)) | (F.length(mid) == 0), F.lit("no_mid"))
-              .when(~F.coalesce(_is_integer_ts(ts_type, ts_text), F.lit(False)), F.lit("bad_ts"))
+              .when(~F.coalesce(_is_integer_ts(ts_type, ts_text), F.lit(False))
+                    | F.coalesce(ts_num < FIRST_MS, F.lit(False)), F.lit("bad_ts"))
               .when(F.coalesce(ts_num > limit_ms, F.lit(True)), F.lit("future_ts")))
     out = parsed.select(
         "msg_offset", "msg_partition", "msg_time", "value",
         F.when(mid_type == "STRING", mid).alias("mid"),
         *[F.col(f"_j.{c}").alias(c) for c in TEXT_FIELDS],
-        F.when(ts_num.between(-(2 ** 63), 2 ** 63 - 1), ts_num.cast("bigint")).alias("ts"),
+        F.when(ts_num.between(FIRST_MS, LAST_MS), ts_num.cast("bigint")).alias("ts"),
         reason.alias("reason"))
     return out.withColumn("log_date", utc_day("ts")).withColumn("log_hour", utc_hour("ts"))
 

@@ -212,9 +212,11 @@ def dashboard_refresh(active: DataFrame, orders: DataFrame, day: str) -> DataFra
         F.sum(F.when(is_("order_amount", today), F.col("amount"))).cast("double").alias("order_amount"),
         hour_map("dau", yday).alias("dau_y"), hour_map("dau", today).alias("dau_t"),
         hour_map("order_amount", yday).alias("gmv_y"), hour_map("order_amount", today).alias("gmv_t"))
+    tiles = F.transform(_tiles(F.col("dau"), F.col("new_mid"), F.col("order_amount")),
+                        lambda t: F.struct(t["id"], t["name"], t["value"]))
     panels = F.explode(F.array(
         F.struct(F.lit("total").alias("panel"),
-                 F.to_json(_tiles(F.col("dau"), F.col("new_mid"), F.col("order_amount"))).alias("payload")),
+                 F.to_json(tiles, {"ignoreNullFields": "false"}).alias("payload")),
         F.struct(F.lit("dau").alias("panel"),
                  F.to_json(F.struct(F.col("dau_y").alias("yesterday"), F.col("dau_t").alias("today")))
                  .alias("payload")),

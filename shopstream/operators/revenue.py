@@ -33,6 +33,21 @@ def province_sales(orders: DataFrame, provinces: DataFrame, band_size: int = 100
                          F.floor(value / F.lit(band_size)).cast("bigint").alias("band"))
 
 
+def province_sales_by_day(orders: DataFrame, provinces: DataFrame, band_size: int = 100) -> DataFrame:
+    """Orders per day and province; a day with any order lists every province.
+
+    Counts come first, at most one row per day and province text; each day then unfolds over the province list.
+    """
+    counts = orders.groupBy("create_date", "province_id").agg(F.count("*").alias("n"))
+    days = counts.groupBy("create_date").agg(F.map_from_entries(F.collect_list(
+        F.when(F.col("province_id").isNotNull(), F.struct("province_id", "n")))).alias("by_province"))
+    listed = provinces.agg(F.collect_list(F.struct("province_id", "name")).alias("p")).scalar()
+    each = days.select("create_date", "by_province", F.explode(listed).alias("p"))
+    value = F.coalesce(F.try_element_at("by_province", F.col("p.province_id").cast("string")), F.lit(0)).cast("bigint")
+    return each.select("create_date", "p.province_id", "p.name", value.alias("value"),
+                       F.floor(value / F.lit(band_size)).cast("bigint").alias("band"))
+
+
 def order_replay_audit(parsed: DataFrame, orders: DataFrame) -> DataFrame:
     """Per creation day: inserted records, distinct orders, replays, and the
     revenue with and without the replays."""

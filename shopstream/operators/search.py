@@ -138,7 +138,7 @@ def search_response(hits: DataFrame, facet_field: str, metric: str, offset: int
     """One row: the hit count, one page of hits and the top buckets, as the
     search request returns them.  Each part is a bounded scalar subquery."""
     page = search_page(hits, offset, size)
-    hit_cols = [c for c in hits.columns]
+    hit_cols = ["doc_id", "score", *(c for c in hits.columns if c not in ("doc_id", "score"))]
     page_arr = page.agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", *hit_cols))),
                                     lambda x: F.struct(*[x[c].alias(c) for c in hit_cols])).alias("hits"))
     top = top_terms(terms_facet_max(hits, facet_field, metric), buckets)

@@ -12,12 +12,21 @@ from shopstream.sources.changelog import DEFAULT_SUBSCRIPTION, subscribe
 from shopstream.sources.tables import spread
 
 
+# session setting: number of tasks that raw inputs are dealt over before parsing (unset: as they are read)
+PARTITIONS_SETTING = "spark.shopstream.input.partitions"
+
+
+def input_partitions(spark: SparkSession) -> int | None:
+    value = spark.conf.get(PARTITIONS_SETTING, None)
+    return int(value) if value else None
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
 def launch_msgs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(table(spark, tables_dir, "launch_msgs"))
+    return spread(table(spark, tables_dir, "launch_msgs"), input_partitions(spark))
 
 
 def valid_launches(spark: SparkSession, tables_dir: str, per_message: bool = True) -> DataFrame:
@@ -32,7 +41,7 @@ def active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def subscribed_rows(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_SUBSCRIPTION
                     ) -> DataFrame:
     """Row-data entries of the subscribed database."""
-    return changes.row_changes(subscribe(spread(table(spark, tables_dir, "binlog_entries")), pattern))
+    return changes.row_changes(subscribe(spread(table(spark, tables_dir, "binlog_entries"), input_partitions(spark)), pattern))
 
 
 def change_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,10 +61,11 @@ def write_order_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> N
 
 # jobs over explicit paths ----------------------------------------------------
 
-def backfill_active_devices(spark: SparkSession, launch_path: str, table: str, rejects: str) -> list:
+def backfill_active_devices(spark: SparkSession, launch_path: str, table: str, rejects: str,
+                            partitions: int | None = None) -> list:
     """Rebuild the active-device table from a whole launch history, including
     launches too late for the stream; invalid messages go to ``rejects``."""
-    classified = launches.classify_launches(tables.spread(spark.read.parquet(launch_path)))
+    classified = launches.classify_launches(tables.spread(spark.read.parquet(launch_path), partitions))
     write_launch_rejects(spark, classified.where(F.col("reason").isNotNull()), rejects)
     valid = classified.where(F.col("reason").isNull())
     return tables.upsert(spark, launches.first_launch(valid), table, launches.LAUNCH_TABLE_SCHEMA,
@@ -73,10 +74,10 @@ def backfill_active_devices(spark: SparkSession, launch_path: str, table: str, r
 
 
 def backfill_orders(spark: SparkSession, change_log_path: str, table: str, rejects: str,
-                    pattern: str = DEFAULT_SUBSCRIPTION) -> list:
+                    pattern: str = DEFAULT_SUBSCRIPTION, partitions: int | None = None) -> list:
     """Rebuild the order table from the whole change log; invalid order records
     go to ``rejects``."""
-    entries = changes.row_changes(subscribe(tables.spread(spark.read.parquet(change_log_path)), pattern))
+    entries = changes.row_changes(subscribe(tables.spread(spark.read.parquet(change_log_path), partitions), pattern))
     classified = changes.classify_orders(changes.order_inserts(changes.flatten_after_images(entries)))
     write_order_rejects(spark, classified.where(F.col("reason").isNotNull()), rejects)
     valid = classified.where(F.col("reason").isNull()).drop("reason")
@@ -84,10 +85,10 @@ def backfill_orders(spark: SparkSession, change_log_path: str, table: str, rejec
 
 
 def build_sale_detail(spark: SparkSession, change_log_path: str, sku_path: str, table: str,
-                      pattern: str = DEFAULT_SUBSCRIPTION) -> None:
+                      pattern: str = DEFAULT_SUBSCRIPTION, partitions: int | None = None) -> None:
     """Build the sale-detail table, partitioned by ``dt``; a rerun replaces the
     days it writes."""
-    entries = changes.row_changes(subscribe(tables.spread(spark.read.parquet(change_log_path)), pattern))
+    entries = changes.row_changes(subscribe(tables.spread(spark.read.parquet(change_log_path), partitions), pattern))
     records = changes.flatten_after_images(entries)
     detail = sales.sale_detail(sales.order_lines(records), changes.latest_orders(changes.parse_orders(records)),
                                changes.user_profiles_latest(records), spark.read.parquet(sku_path))
@@ -109,6 +110,14 @@ def active_devices_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_active_devices(spark, f"{run}/active_devices")
 
 
+def scan_active_day(spark: SparkSession, tables_dir: str, day: str = "2026-03-15") -> DataFrame:
+    """One day of the stored active-device table, as a dashboard request reads it."""
+    run = new_run_dir(spark, "scan_day")
+    backfill_active_devices(spark, table_path(tables_dir, "launch_msgs"), f"{run}/active_devices", f"{run}/rejects")
+    return tables.scan_day(spark, f"{run}/active_devices", launches.LAUNCH_TABLE_SCHEMA, "log_date", day).select(
+        *launches.LAUNCH_COLUMNS)
+
+
 def orders_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "orders_backfill")
     backfill_orders(spark, table_path(tables_dir, "binlog_entries"), f"{run}/orders", f"{run}/order_rejects")

@@ -64,6 +64,10 @@ def new_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.new_devices(inputs.active_devices(spark, tables_dir))
 
 
+def device_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.device_retention(inputs.active_devices(spark, tables_dir))
+
+
 def approx_dau_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.approx_dau_by_day(inputs.valid_launches(spark, tables_dir, per_message=False))
 
@@ -160,6 +164,11 @@ def province_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   inputs.table(spark, tables_dir, "province_dim"))
 
 
+def province_sales_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.province_sales_by_day(inputs.orders(spark, tables_dir),
+                                         inputs.table(spark, tables_dir, "province_dim"))
+
+
 def order_replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = inputs.parsed_orders(spark, tables_dir)
     return revenue.order_replay_audit(parsed, changes.latest_orders(parsed))

@@ -140,6 +140,10 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: str | Struc
             return touched
         existing = read_table(spark, path, st)
         part = F.col(partition_col)
+        if partition_col not in keys:
+            # a key may be stored under another partition than its new row's
+            elsewhere = existing.select(*keys, partition_col).join(winners.select(*keys), list(keys), "left_semi")
+            touched = sorted({*touched, *touched_values(elsewhere, partition_col)}, key=lambda v: (v is not None, v))
         present = [v for v in touched if v is not None]
         cond: Column = part.isin(present) if present else F.lit(False)
         if len(present) < len(touched):
@@ -148,7 +152,13 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: str | Struc
         staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
         clustered(merged, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         try:
-            overwrite_partitions(spark, spark.read.schema(st).parquet(staging), path, partition_col)
+            staged = spark.read.schema(st).parquet(staging)
+            overwrite_partitions(spark, staged, path, partition_col)
+            kept = touched_values(staged, partition_col) if partition_col not in keys else touched
+            for value in {*touched} - {*kept}:
+                # every row has moved on: the partition is rewritten without rows
+                (staged.drop(partition_col).limit(0).coalesce(1).write.mode("overwrite")
+                 .parquet(f"{path.rstrip('/')}/{partition_col}={value}"))
         finally:
             remove_own_folder(spark, staging)
         return touched
@@ -156,19 +166,8 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: str | Struc
         winners.unpersist()
 
 
-def replace_table_partitions(spark: SparkSession, df: DataFrame, path: str,
-                             partition_col: str) -> None:
-    """Write a computed table, replacing the partitions it holds (a rerun of the
-    same days gives the same table)."""
-    overwrite_partitions(spark, df, path, partition_col)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over the session's task slots when it arrives in
-    fewer splits than that (a few large row groups), so CPU-heavy parsing that
-    follows runs in parallel.  Inputs with enough splits are left as they are,
-    which is the case for any large table."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal rows over ``partitions`` tasks before heavy parsing; without a number
+    they stay as they are read. Worth asking for when an input is one large row
+    group; a table of many files needs no such shuffle."""
+    return df.repartition(partitions) if partitions else df

@@ -156,3 +156,17 @@ def test_seen_set_drops_only_same_day_devices(spark):
     assert kept == [3, 4]
     merged = sorted(tuple(r) for r in launches.record_seen(seen, new).collect())
     assert merged == [("2024-01-02", "a"), ("2024-01-02", "b"), ("2024-01-03", "a")]
+
+
+def test_only_whole_json_objects_with_a_usable_time_are_valid(spark):
+    # invented messages, most of them deliberately malformed
+    good = '{"mid":"m1","ts":1772323200000}'
+    cases = [(good, None), (' {"mid":"m1","ts":"1772323200000"} ', None), (good + " junk", "bad_json"),
+             (good + good, "bad_json"), (good + "," + good, "bad_json"), ("{'mid':'m1','ts':1}", "bad_json"), ("[1]", "bad_json"),
+             ('{"mid":"m1","ts":1,"x":NaN}', "bad_json"), ("", "bad_json"), ("7", "bad_json"), (None, "bad_json"),
+             ('{"mid":"m1","ts":"1772323200000\\n"}', "bad_ts"), ('{"mid":"m1","ts":1.0}', "bad_ts"),
+             ('{"mid":"m1","ts":-9000000000000000000}', "bad_ts"), ('{"mid":"m1","ts":9000000000000000000}', "future_ts")]
+    msgs = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "msg_offset long, value string").selectExpr(
+        "msg_offset", "0 as msg_partition", "timestamp'2026-03-02 00:00:00' as msg_time", "value")
+    found = {r.msg_offset: r.reason for r in launches.classify_launches(msgs).collect()}
+    assert [(v, found[i]) for i, (v, _) in enumerate(cases)] == cases

@@ -33,7 +33,7 @@ def test_dashboard_matches_tiles_and_hourly_reports(spark, small_dir):
     panels = {r.panel: json.loads(r.payload) for r in queries.dashboard_refresh(spark, small_dir, day).collect()}
     tiles = sorted((r.pos, r.id, r.name, r.value) for r in queries.kpi_summary(spark, small_dir).collect()
                    if r.day == day)
-    assert [(t["pos"], t["id"], t["name"], t.get("value")) for t in panels["total"]] == tiles
+    assert panels["total"] == [{"id": i, "name": n, "value": v} for _, i, n, v in tiles]
     dau = {(r.log_date, r.log_hour): r.dau for r in queries.dau_hourly(spark, small_dir).collect()}
     assert panels["dau"] == {"yesterday": {h: float(v) for (d, h), v in dau.items() if d == yday},
                              "today": {h: float(v) for (d, h), v in dau.items() if d == day}}
@@ -45,10 +45,28 @@ def test_dashboard_matches_tiles_and_hourly_reports(spark, small_dir):
 def test_dashboard_of_an_empty_day(spark, small_dir):
     panels = {r.panel: json.loads(r.payload) for r in queries.dashboard_refresh(spark, small_dir, "2031-01-01")
               .collect()}
-    assert [t.get("value") for t in panels["total"]] == [0.0, 0.0, None]
+    assert [t["value"] for t in panels["total"]] == [0.0, 0.0, None]
     assert panels["dau"] == {"yesterday": {}, "today": {}}
 
 
+def test_retention_starts_with_the_new_devices(spark, small_dir):
+    rows = queries.device_retention(spark, small_dir).collect()
+    new = {r.log_date: r.new_devices for r in queries.new_devices(spark, small_dir).collect() if r.new_devices}
+    assert {r.first_day: r.devices for r in rows if r.day_number == 0} == new
+    assert all(r.cohort == new[r.first_day] and r.pct == 100.0 * r.devices / r.cohort for r in rows)
+
+
+def test_daily_province_sales_add_up(spark, small_dir):
+    days = queries.province_sales_by_day(spark, small_dir).groupBy("province_id").sum("value").collect()
+    whole = {r.province_id: r.value for r in queries.province_sales(spark, small_dir).collect()}
+    assert {r.province_id: r["sum(value)"] for r in days} == whole
+
+
+def test_student_hits_list_their_score_second(spark, small_dir):
+    hit = queries.student_search(spark, small_dir).schema["hits"].dataType.elementType
+    assert hit.simpleString() == "struct<doc_id:string,score:double,sex:string,favo:string,class_id:string,age:int>"
+
+
 def test_student_search_row(spark, small_dir):
     r = queries.student_search(spark, small_dir).first()
     assert r.total == queries.hit_count(spark, small_dir).first().total

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from shopstream.operators import launches
-from shopstream.plans import jobs
+from shopstream.plans import jobs, queries
 from shopstream.sources import documents, tables
 
 SCHEMA = "k STRING, v BIGINT, day STRING"
@@ -42,6 +42,20 @@ def test_largest_wins_when_asked(spark, work_dir):
     assert [tuple(r) for r in tables.read_table(spark, path, SCHEMA).collect()] == [("a", 7, "d1")]
 
 
+def test_a_key_moves_between_partitions(spark, work_dir):
+    path = f"{work_dir}/t"
+    for rows in ([("a", 1, "d1"), ("b", 1, "d2")], [("a", 2, "d3")], [("a", 1, "d2")]):
+        tables.upsert(spark, spark.createDataFrame(rows, SCHEMA), path, SCHEMA, "day", ["k"], ["v"], largest=True)
+    assert sorted(tuple(r) for r in tables.read_table(spark, path, SCHEMA).collect()) == [("a", 2, "d3"), ("b", 1, "d2")]
+
+
+def test_one_stored_day_is_pruned(spark, small_dir):
+    day = jobs.scan_active_day(spark, small_dir)
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(log_date" in plan
+    assert day.count() == queries.dau_by_day(spark, small_dir).where("log_date = '2026-03-15'").first().dau
+
+
 def test_movie_writes_replace_whole_bodies(spark, work_dir):
     path = f"{work_dir}/movies"
     body = jobs.MOVIE_BODY
