@@ -66,7 +66,7 @@ def _rows(counts: list, languages: list[str], size: int) -> tuple[dict[str, np.n
 
     def log(row: np.ndarray) -> np.ndarray:
         score = np.log(row / totals + floor)
-        return (score - score.mean()).astype(np.float32)
+        return (score - (score.sum() / max(size, 1))).astype(np.float32)
 
     return {unit: log(row) for unit, row in table.items()}, log(np.zeros(size))
 
