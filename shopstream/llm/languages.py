@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from .words import LETTERS, fold, strings
+from .words import LETTERS, fold, small_batches, strings
 
 UNKNOWN = "und"
 MAX_GRAM = 5
@@ -19,56 +19,82 @@ MAX_GRAM = 5
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language of words and of character n-grams; each table maps a unit to one row."""
+    """Log frequencies per language; the tables of words and character n-grams map a unit to its row in ``scores``."""
+
+    MOST_UNSEEN = 100_000
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-    unseen: np.ndarray
-    _known: dict[str, np.ndarray] = field(default_factory=dict, repr=False)
-
-    def word(self, word: str) -> np.ndarray:
-        """Scores of a word: its own, else those of its longest known n-grams."""
-        row = self.words.get(word)
-        if row is not None:
-            return row
-        row = self._known.get(word)
-        if row is None:
-            if len(self._known) > 300_000:
-                self._known.clear()
-            row = self._known[word] = self._back_off(f"<{word[:60]}>")
-        return row
-
-    def _back_off(self, word: str) -> np.ndarray:
+    words: dict[str, int]
+    grams: dict[str, int]
+    scores: np.ndarray
+    _unseen: dict[str, int] = field(default_factory=dict, repr=False)
+
+    def __post_init__(self) -> None:
+        self._rest = np.zeros((self.MOST_UNSEEN, len(self.languages)), dtype=np.float32)
+
+    def __getstate__(self) -> tuple:
+        return self.languages, self.words, self.grams, self.scores
+
+    def __setstate__(self, state: tuple) -> None:
+        self.__init__(*state)
+
+    def _parts(self, word: str) -> list[int]:
+        """Rows of the longest known n-grams of an unseen word."""
+        word, known = f"<{word[:60]}>", self.grams
         for n in range(MAX_GRAM, 0, -1):
-            rows = [r for i in range(len(word) - n + 1) if (r := self.grams.get(word[i : i + n])) is not None]
+            rows = [known[g] for i in range(len(word) - n + 1) if (g := word[i : i + n]) in known]
             if rows:
-                return np.mean(rows, axis=0)
-        return self.unseen
+                return rows
+        return [0]
+
+    def _total(self, words: list[str]) -> np.ndarray:
+        """Sum of the words' scores; an unseen word scores the mean of its n-grams."""
+        seen, rest, new, parts, sizes, kept = [], [], [], [], [], self._unseen
+        for word in words:
+            row = self.words.get(word)
+            if row is not None:
+                seen.append(row)
+                continue
+            at = kept.get(word)
+            if at is None:
+                rows = self._parts(word)
+                parts += rows
+                sizes.append(len(rows))
+                at = len(kept)
+                if at < self.MOST_UNSEEN:
+                    kept[word] = at
+                new.append(at)
+            if at < self.MOST_UNSEEN:
+                rest.append(at)
+        total = self.scores[seen].sum(axis=0, dtype=np.float64)
+        if new:
+            size, at = np.array(sizes), np.array(new)
+            means = np.add.reduceat(self.scores[parts], np.cumsum(size) - size) / size[:, None]
+            self._rest[at[at < self.MOST_UNSEEN]] = means[at < self.MOST_UNSEEN]
+            total += means[at == self.MOST_UNSEEN].sum(axis=0)
+        return total + self._rest[rest].sum(axis=0, dtype=np.float64)
 
     def predict(self, text: str) -> tuple[str, float]:
         """Best language of a text and its share of the evidence."""
         words = LETTERS.findall(text.lower())
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        total = np.sum(list(map(self.word, words)), axis=0) / math.sqrt(len(words))
+        total = self._total(words) / math.sqrt(len(words))
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-def _rows(counts: list, languages: list[str], size: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Smoothed log frequencies, less their mean over languages, for units counted per language."""
+def _scored(counts: list, languages: list[str]) -> tuple[list[str], np.ndarray]:
+    """Units counted per language, and their smoothed log frequencies less the mean over languages."""
     table: dict[str, np.ndarray] = {}
     for lang, unit, n in counts:
-        table.setdefault(unit, np.zeros(size))[languages.index(lang)] = n
-    totals = np.sum(list(table.values()), axis=0) + 1 if table else np.ones(size)
-    floor = 0.5 / totals
-
-    def log(row: np.ndarray) -> np.ndarray:
-        score = np.log(row / totals + floor)
-        return (score - (score.sum() / max(size, 1))).astype(np.float32)
-
-    return {unit: log(row) for unit, row in table.items()}, log(np.zeros(size))
+        table.setdefault(unit, np.zeros(len(languages)))[languages.index(lang)] = n
+    if not table:
+        return [], np.zeros((0, len(languages)), dtype=np.float32)
+    rows = np.stack([*table.values()])
+    totals = rows.sum(axis=0) + 1
+    scores = np.log(rows / totals + 0.5 / totals)
+    return [*table], (scores - scores.mean(axis=1, keepdims=True)).astype(np.float32)
 
 
 def train(docs: DataFrame, max_docs: int = 8_000, max_words: int = 20_000, max_grams: int = 8_000) -> LanguageModel:
@@ -78,6 +104,7 @@ def train(docs: DataFrame, max_docs: int = 8_000, max_words: int = 20_000, max_g
     ``max_grams`` n-grams of each length are kept per language. Rows without text or language teach nothing; without any
     rows, every prediction is ``und``.
     """
+    small_batches(docs.sparkSession)
     known = docs.where("lang is not null and text is not null")
     picked = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     lowered = (known.join(F.broadcast(picked), "doc_id", "left_semi")
@@ -92,11 +119,15 @@ def train(docs: DataFrame, max_docs: int = 8_000, max_words: int = 20_000, max_g
     kept = (words.withColumn("size", F.lit(0)).unionByName(pieces).withColumn("rank", F.row_number().over(top))
             .where(F.col("rank") <= F.when(F.col("size") == 0, max_words).otherwise(max_grams)).collect())
     languages = sorted({r.lang for r in kept})
-    whole, unseen = _rows([(r.lang, r.unit, r.n) for r in kept if r.size == 0], languages, len(languages))
-    parts: dict[str, np.ndarray] = {}
-    for size in range(1, MAX_GRAM + 1):
-        parts |= _rows([(r.lang, r.unit, r.n) for r in kept if r.size == size], languages, len(languages))[0]
-    return LanguageModel(languages, whole, parts, unseen)
+    words: dict[str, int] = {}
+    grams: dict[str, int] = {}
+    scores = [np.zeros((1, len(languages)), dtype=np.float32)]  # the first row is that of words without a known n-gram
+    for size in range(MAX_GRAM + 1):
+        units, rows = _scored([(r.lang, r.unit, r.n) for r in kept if r.size == size], languages)
+        start = sum(map(len, scores))
+        (grams if size else words).update({unit: start + i for i, unit in enumerate(units)})
+        scores.append(rows)
+    return LanguageModel(languages, words, grams, np.concatenate(scores))
 
 
 def identify(text: Column, model: LanguageModel) -> Column:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import WORD, count_words, utf8
+from .words import WORD, count_words, small_batches, utf8
 
 #: Phrases that are counted wherever they stand, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -170,5 +170,6 @@ def find_licenses(text: Column, phrases: Mapping[str, str] | None = None, templa
 
 def license_labels(spark: SparkSession, tables: str) -> DataFrame:
     """License findings of every document."""
+    small_batches(spark)
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     return docs.select("doc_id", find_licenses(F.col("text")).alias("found")).select("doc_id", "found.*")

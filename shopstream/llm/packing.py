@@ -12,6 +12,7 @@ import bisect
 import json
 import math
 import os
+from array import array
 from collections import defaultdict
 from functools import lru_cache
 
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from .words import stored
+from .words import small_batches, stored
 
 CAPACITY = 2048
 END = 0
@@ -46,7 +47,7 @@ def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
 class TokenBytes(dict):
     """Token ids of words that follow a blank, as little-endian 32-bit numbers."""
 
-    MOST = 400_000
+    MOST = 250_000
 
     def __init__(self, ranks: dict[bytes, int], special: dict[str, int]) -> None:
         super().__init__()
@@ -56,7 +57,7 @@ class TokenBytes(dict):
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise LookupError("a blank before white space does not start a word")
-        found = self._whole(f" {word}")
+        found = array("I", self.encoding.encode_ordinary(f" {word}")).tobytes()
         if len(self) < self.MOST and len(word) < 40:
             self[word] = found
         return found
@@ -259,6 +260,7 @@ def pack(pieces: DataFrame, keys: list[str], capacity: int = CAPACITY) -> DataFr
 
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Pieces of documents with a checksum of their ids and their place in the sequences."""
+    small_batches(docs.sparkSession)
     pieces = stored(docs.select("doc_id", F.explode(token_pieces(F.col("text"), tokenizer_file)).alias("p"))
               .select("doc_id", "p.piece", "p.start", "p.length", F.crc32("p.ids").alias("ids_crc32")))
     return pack(pieces, ["doc_id", "piece"])

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import WORD, strings
+from .words import WORD, small_batches, strings
 
 #: Sentences in a run, and the least number of words in one.
 RUN = 3
@@ -80,6 +80,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Text without repeats stays as it is, null stays null. ``docs`` has a unique ``doc_id`` and ``text``; other columns
     are not read.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     found = _exploded(docs)
     first = (found.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first"))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import strings
+from .words import small_batches, strings
 
 #: Kinds in the order in which spans of equal start are listed. The first three are plain patterns.
 KINDS = ("assign", "access", "hex", "signed_token", "private_key", "encoded_key")
@@ -134,6 +134,7 @@ def redact_secrets(text: Column) -> Column:
 
 def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Secrets of every document: counts of the plain patterns, their digest, and all spans as text."""
+    small_batches(spark)
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     kinds = F.array(*map(F.lit, KINDS))
 

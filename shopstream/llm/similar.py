@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import stored, utf8
+from .words import small_batches, stored, utf8
 
 SHINGLE = 5
 #: Blocks that are sorted together, and most members of a group that are compared in one task.
@@ -244,6 +244,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     Every document has a row. Null and empty texts have no shingles and are alone; equal texts are together. ``docs`` has
     a unique ``doc_id`` and ``text``.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     sets = stored(docs.select("doc_id", _sketches(F.col("text")).alias("s")).select("doc_id", "s.*"))
     total = sets.agg(F.sum("n")).first()[0] or 0

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import LETTERS, fold, stored, strings
+from .words import LETTERS, fold, small_batches, stored, strings
 
 STEMS = (4, 5, 6)
 BLOCK = 64
@@ -68,7 +68,7 @@ class ExampleIndex:
         for word in LETTERS.findall(text.lower()):
             hits = known.get(word)
             if hits is None:
-                if len(known) > 500_000:
+                if len(known) > 200_000:
                     known.clear()
                 hits = known[word] = tuple(i for u in units(word) if (i := self.features.get(u)) is not None)
             if hits:
@@ -135,6 +135,7 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, max_fe
     texts that are near copies, one counts. Rows with a null id, text or label teach nothing. Without toxic examples,
     every score is 0.
     """
+    small_batches(docs.sparkSession)
     usable = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = (F.xxhash64("doc_id"), F.col("doc_id"))
     picked = (usable.where("toxic = 1").orderBy(*order).limit(max_examples // 2)

@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
@@ -45,3 +45,8 @@ def stored(rows: DataFrame) -> DataFrame:
     """Rows written to the cluster's shared checkpoint folder and read from there, so lost executors lose none."""
     shared_dir(rows.sparkSession)
     return rows.checkpoint()
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Sends rows to Python a thousand at a time. Texts are long, and a worker holds a batch of them at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
