@@ -71,6 +71,15 @@ def text_day(create_time: Column | str) -> Column:
     return F.substring(_col(create_time), 1, 10)
 
 
+def text_ms(create_time: Column | str) -> Column:
+    """Epoch milliseconds of a ``yyyy-MM-dd HH:mm:ss`` text read as UTC; NULL when it is no real date and time."""
+    c = _col(create_time)
+    day = F.unix_date(F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")).cast("bigint")
+    hour, minute, second = (F.substring(c, at, 2).try_cast("int") for at in (12, 15, 18))
+    seconds = (hour * 60 + minute) * 60 + second
+    return F.when((hour < 24) & (minute < 60) & (second < 60), day * F.lit(MS_PER_DAY) + seconds * 1000)
+
+
 def parse_day(text: Column | str) -> Column:
     """A ``yyyy-MM-dd`` text as DATE; NULL when malformed or not a real date."""
     c = _col(text)

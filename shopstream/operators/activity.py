@@ -79,6 +79,16 @@ def new_devices(active: DataFrame) -> DataFrame:
     return device_days(active).select("log_date", "new_devices")
 
 
+def first_days(launches: DataFrame) -> DataFrame:
+    """Each device's first active day."""
+    return launches.groupBy("mid").agg(F.min("log_date").alias("first_day"))
+
+
+def new_devices_of(first_days: DataFrame) -> DataFrame:
+    """New devices per day from stored first days alone; days without any are absent."""
+    return first_days.groupBy(F.col("first_day").alias("log_date")).agg(F.count("*").alias("new_devices"))
+
+
 def device_retention(active: DataFrame) -> DataFrame:
     """Of each day's new devices, how many are active so many days later.
 

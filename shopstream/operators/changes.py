@@ -79,6 +79,8 @@ ORDER_FIELDS = ["id", "province_id", "consignee", "order_comment", "consignee_te
                 "delivery_address", "create_time", "operate_time", "tracking_no",
                 "parent_order_id", "out_trade_no", "trade_body"]
 ORDER_COLUMNS = [*ORDER_FIELDS, "create_date", "create_hour"]
+# what revenue figures need of an order
+REVENUE_COLUMNS = ["total_amount", "create_date", "create_hour"]
 ORDER_TABLE_SCHEMA = ("seq BIGINT, pos INT, " + ", ".join(
     f"{c} {'DECIMAL(18,2)' if c == 'total_amount' else 'STRING'}" for c in ORDER_FIELDS)
     + ", create_hour STRING, create_date STRING")
@@ -115,15 +117,17 @@ def order_rejects(records: DataFrame) -> DataFrame:
     return c.where(F.col("reason").isNotNull()).select("seq", "pos", "id", "create_time", "reason")
 
 
-def _latest_record(records: DataFrame, key_col: str = "id") -> DataFrame:
-    """Per non-empty key: the record with the largest ``(seq, pos)`` and the
-    number of records.  Partial aggregation keeps hot keys map-side."""
-    keyed = records.select(field("record", "id").alias(key_col), "seq", "pos", "record")
-    keyed = keyed.where(F.length(key_col) > 0)
-    order = F.struct("seq", "pos")
-    return keyed.groupBy(key_col).agg(
-        F.struct(F.max(order)["seq"].alias("seq"), F.max_by("record", order).alias("record")).alias("_w"),
-        F.count("*").alias("changes"))
+def latest_fields(records: DataFrame, fields: Sequence[str], key_col: str = "id") -> DataFrame:
+    """Per non-empty record id (as ``key_col``): the fields of the record with the largest ``(seq, pos)``, its
+    ``last_seq`` and the number of records (``changes``).
+
+    Only the named fields are shuffled, and partial aggregation keeps hot keys map-side.
+    """
+    values = F.struct(*[field("record", c).alias(c) for c in fields])
+    keyed = records.select(field("record", "id").alias(key_col), "seq", "pos", values.alias("_v")).where(F.length(key_col) > 0)
+    latest = keyed.groupBy(key_col).agg(F.max_by("_v", F.struct("seq", "pos")).alias("_v"),
+                                        F.max("seq").alias("last_seq"), F.count("*").alias("changes"))
+    return latest.select(key_col, "_v.*", "last_seq", "changes")
 
 
 USER_TEXT_FIELDS = ["login_name", "nick_name", "name", "phone_num", "email"]
@@ -131,33 +135,28 @@ USER_TEXT_FIELDS = ["login_name", "nick_name", "name", "phone_num", "email"]
 
 def user_profiles_latest(records: DataFrame) -> DataFrame:
     """Current profile per user from ``user_info`` inserts and updates."""
-    latest = _latest_record(records_of(records, "user_info", ["INSERT", "UPDATE"]), "user_id")
-    rec = F.col("_w.record")
-    return latest.select(
-        "user_id", *[field(rec, c).alias(c) for c in USER_TEXT_FIELDS],
-        integer(field(rec, "user_level"), "int").alias("user_level"),
-        parse_day(field(rec, "birthday")).alias("birthday"),
-        field(rec, "gender").alias("gender"), field(rec, "create_time").alias("create_time"),
-        field(rec, "operate_time").alias("operate_time"),
-        F.col("_w.seq").alias("last_seq"), F.col("changes"))
+    latest = latest_fields(records_of(records, "user_info", ["INSERT", "UPDATE"]),
+                           [*USER_TEXT_FIELDS, "user_level", "birthday", "gender", "create_time", "operate_time"], "user_id")
+    return latest.select("user_id", *USER_TEXT_FIELDS, integer("user_level", "int").alias("user_level"),
+                         parse_day("birthday").alias("birthday"), "gender", "create_time", "operate_time", "last_seq",
+                         "changes")
 
 
 def order_current_state(records: DataFrame) -> DataFrame:
     """Current state per order from ``order_info`` inserts and updates."""
-    latest = _latest_record(records_of(records, "order_info", ["INSERT", "UPDATE"]), "id")
-    rec = F.col("_w.record")
-    ct = field(rec, "create_time")
-    return latest.select(
-        "id", *[field(rec, c).alias(c) for c in ["order_status", "user_id", "operate_time", "tracking_no"]],
-        money(field(rec, "total_amount")).alias("total_amount"),
-        F.when(is_create_time(ct), text_day(ct)).alias("create_date"),
-        F.col("_w.seq").alias("last_seq"), F.col("changes"))
+    texts = ["order_status", "user_id", "operate_time", "tracking_no"]
+    latest = latest_fields(records_of(records, "order_info", ["INSERT", "UPDATE"]), [*texts, "total_amount", "create_time"])
+    return latest.select("id", *texts, money("total_amount").alias("total_amount"),
+                         F.when(is_create_time("create_time"), text_day("create_time")).alias("create_date"), "last_seq",
+                         "changes")
 
 
-def latest_orders(parsed: DataFrame) -> DataFrame:
+def latest_orders(parsed: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """The order table: per id, the valid inserted record with the largest
-    ``(seq, pos)``, so a replay counts once."""
-    best = parsed.groupBy("id").agg(F.max(F.struct("seq", "pos", *[c for c in ORDER_COLUMNS if c != "id"]))
-                                    .alias("_w"))
-    return best.select("id", *[F.col(f"_w.{c}").alias(c) for c in ORDER_COLUMNS if c != "id"]
-                       ).select(*ORDER_COLUMNS)
+    ``(seq, pos)``, so a replay counts once.
+
+    ``columns`` names what to keep of an order; nothing else is shuffled.
+    """
+    kept = [c for c in columns if c != "id"]
+    best = parsed.groupBy("id").agg(F.max(F.struct("seq", "pos", *kept)).alias("_w"))
+    return best.select("id", *[F.col(f"_w.{c}").alias(c) for c in kept]).select(*columns)

@@ -120,18 +120,24 @@ def first_launch(launches: DataFrame) -> DataFrame:
                        F.col("_w.ts").alias("ts"), "log_date", F.col("_w.log_hour").alias("log_hour"))
 
 
-def first_launch_with_counts(launches: DataFrame) -> DataFrame:
-    """``first_launch`` plus ``launches``: valid messages of each device-day.
+def first_hours(launches: DataFrame) -> DataFrame:
+    """``mid``, ``log_date`` and the hour of the device's first launch that day.
+
+    The device figures need no more of a launch, so one number per device-day is shuffled instead of the whole row.
+    """
+    first = launches.groupBy("mid", "log_date").agg(F.min("ts").alias("ts"))
+    return first.select("mid", "log_date", utc_hour("ts").alias("log_hour"))
+
+
+def first_hours_with_counts(launches: DataFrame) -> DataFrame:
+    """``first_hours`` plus ``launches``: valid messages of each device-day.
 
     Copies of a message share its offset, so offsets are made distinct per
     device-day first; both aggregations combine partially before shuffling.
     """
-    rows = launches.select("msg_offset", *LAUNCH_COLUMNS)
-    packed = F.struct(*[F.col(c) for c in FIRST_LAUNCH_ORDER], F.col("log_hour"))
-    per_message = rows.groupBy("mid", "log_date", "msg_offset").agg(F.min(packed).alias("_w"))
-    best = per_message.groupBy("mid", "log_date").agg(F.min("_w").alias("_w"), F.count("*").alias("launches"))
-    return best.select("mid", *[F.col(f"_w.{c}").alias(c) for c in TEXT_FIELDS],
-                       F.col("_w.ts").alias("ts"), "log_date", F.col("_w.log_hour").alias("log_hour"), "launches")
+    per_message = launches.groupBy("mid", "log_date", "msg_offset").agg(F.min("ts").alias("ts"))
+    first = per_message.groupBy("mid", "log_date").agg(F.min("ts").alias("ts"), F.count("*").alias("launches"))
+    return first.select("mid", "log_date", utc_hour("ts").alias("log_hour"), "launches")
 
 
 def seen_pairs(launches: DataFrame) -> DataFrame:

@@ -124,7 +124,7 @@ def metrics_history(active_with_launches: DataFrame, orders: DataFrame) -> DataF
     """One report row per day: devices, new devices, raw launches, orders, revenue.
 
     ``active_with_launches`` is the active-device table with each device-day's
-    ``launches`` (see ``launches.first_launch_with_counts``), so the launch log
+    ``launches`` (see ``launches.first_hours_with_counts``), so the launch log
     is parsed once for both figures.
     """
     devices = device_days(active_with_launches).withColumnRenamed("log_date", "day")

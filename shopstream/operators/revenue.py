@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.functions.values import field, money
+from shopstream.operators.changes import latest_fields, records_of
+
 
 def gmv_by_day(orders: DataFrame) -> DataFrame:
     """Orders and revenue per creation day; the sum is exact in cents and cast
@@ -48,6 +51,21 @@ def province_sales_by_day(orders: DataFrame, provinces: DataFrame, band_size: in
                        F.floor(value / F.lit(band_size)).cast("bigint").alias("band"))
 
 
+def payments(records: DataFrame) -> DataFrame:
+    """Inserted payments that name an order, one per payment id (largest ``(seq, pos)``)."""
+    inserted = records_of(records, "payment_info", ["INSERT"]).where(F.length(field("record", "order_id")) > 0)
+    return latest_fields(inserted, ["order_id", "total_amount"]).select("order_id", money("total_amount").alias("amount"))
+
+
+def payment_reconciliation(orders: DataFrame, paid: DataFrame) -> DataFrame:
+    """Orders beside their payments; orders never paid and payments of unknown orders keep a row."""
+    per_order = paid.groupBy("order_id").agg(F.count("*").alias("payments"), F.sum("amount").alias("paid"))
+    due = orders.select(F.col("id").alias("order_id"), "create_date", F.col("total_amount").cast("double").alias("order_amount"))
+    return due.join(per_order, "order_id", "full").select(
+        "order_id", "create_date", "order_amount", F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
+        F.col("paid").cast("double").alias("paid_amount"))
+
+
 def order_replay_audit(parsed: DataFrame, orders: DataFrame) -> DataFrame:
     """Per creation day: inserted records, distinct orders, replays, and the
     revenue with and without the replays."""

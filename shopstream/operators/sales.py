@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.calendar import whole_years
-from shopstream.functions.values import field, integer, money
-from shopstream.operators.changes import _latest_record, records_of
+from shopstream.functions.values import integer, money
+from shopstream.operators.changes import latest_fields, records_of
 from shopstream.operators.search import text_match
 
 SALE_DETAIL_COLUMNS = ["order_detail_id", "order_id", "user_id", "sku_id", "user_gender", "user_age",
@@ -15,6 +15,11 @@ SALE_DETAIL_COLUMNS = ["order_detail_id", "order_id", "user_id", "sku_id", "user
 SALE_DETAIL_SCHEMA = ("order_detail_id STRING, order_id STRING, user_id STRING, sku_id STRING, "
                       "user_gender STRING, user_age INT, user_level INT, sku_price DECIMAL(18,2), "
                       "sku_name STRING, sku_tm_id STRING, sku_num BIGINT, dt STRING")
+PURCHASE_COLUMNS = ["dt", "user_id", "sku_id", "user_gender", "user_age", "user_level", "sku_name", "spu_id",
+                    "sku_tm_id", "sku_category3_id", "sku_num", "order_count", "order_amount"]
+PURCHASE_SCHEMA = ("user_id STRING, sku_id STRING, user_gender STRING, user_age INT, user_level INT, sku_name STRING, "
+                   "spu_id STRING, sku_tm_id STRING, sku_category3_id STRING, sku_num BIGINT, order_count BIGINT, "
+                   "order_amount DOUBLE, dt STRING")
 AGE_BANDS = [("under_20", lambda a: a < 20),
              ("20_to_30", lambda a: (a >= 20) & (a <= 30)),
              ("over_30", lambda a: a > 30)]
@@ -24,10 +29,9 @@ GENDER_LABELS = [("男", "M"), ("女", "F")]
 
 def order_lines(records: DataFrame) -> DataFrame:
     """Inserted order lines, one per line id (largest ``(seq, pos)``)."""
-    latest = _latest_record(records_of(records, "order_detail", ["INSERT"]), "order_detail_id")
-    rec = F.col("_w.record")
-    return latest.select("order_detail_id", *[field(rec, c).alias(c) for c in
-                                              ["order_id", "sku_id", "sku_name", "order_price", "sku_num"]])
+    fields = ["order_id", "sku_id", "sku_name", "order_price", "sku_num"]
+    lines = latest_fields(records_of(records, "order_detail", ["INSERT"]), fields, "order_detail_id")
+    return lines.select("order_detail_id", *fields)
 
 
 def sale_detail(lines: DataFrame, orders: DataFrame, users: DataFrame, skus: DataFrame) -> DataFrame:
@@ -86,6 +90,21 @@ def sales_by_name(sales: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum("sku_num"), F.lit(0)).cast("bigint").alias("num")))
 
 
+def daily_purchases(sales: DataFrame, skus: DataFrame) -> DataFrame:
+    """What each buyer bought of each product per day: units, orders and amount.
+
+    A buyer's attributes are the same on all lines of a day; the product's come from ``skus``, which joins the grouped
+    rows. Amounts are exact in cents and cast to double last; lines without a price or a number have none.
+    """
+    bought = sales.groupBy("dt", "user_id", "sku_id").agg(
+        *[F.max(c).alias(c) for c in ("user_gender", "user_age", "user_level")], F.sum("sku_num").alias("sku_num"),
+        F.count_distinct("order_id").alias("order_count"),
+        F.sum(F.col("sku_price") * F.col("sku_num")).cast("double").alias("order_amount"))
+    products = skus.select("sku_name", *[F.col(c).cast("string").alias(name) for c, name in (
+        ("sku_id", "sku_id"), ("spu_id", "spu_id"), ("tm_id", "sku_tm_id"), ("category3_id", "sku_category3_id"))])
+    return bought.join(products, "sku_id", "left").select(*PURCHASE_COLUMNS)
+
+
 def sale_search(sales: DataFrame, day: str, keyword: str, offset: int = 0, size: int = 5) -> DataFrame:
     """The sale page's search: one row with the day's matching lines.
 

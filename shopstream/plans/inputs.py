@@ -3,6 +3,8 @@ report starts from (valid launches, the active-device table, orders)."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ def active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return launches.first_launch(valid_launches(spark, tables_dir, per_message=False))
 
 
+def first_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active devices per day with the hour of their first launch: all that device figures need."""
+    return launches.first_hours(valid_launches(spark, tables_dir, per_message=False))
+
+
 def subscribed_rows(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_SUBSCRIPTION
                     ) -> DataFrame:
     """Row-data entries of the subscribed database."""
@@ -53,14 +60,14 @@ def parsed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.parse_orders(change_records(spark, tables_dir))
 
 
-def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The order table: newest valid inserted record per order id."""
-    return changes.latest_orders(parsed_orders(spark, tables_dir))
+def orders(spark: SparkSession, tables_dir: str, columns: Sequence[str] = changes.REVENUE_COLUMNS) -> DataFrame:
+    """The order table: newest valid inserted record per order id, with the named columns."""
+    return changes.latest_orders(parsed_orders(spark, tables_dir), columns)
 
 
 def sale_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = change_records(spark, tables_dir)
-    return sales.sale_detail(sales.order_lines(records), changes.latest_orders(changes.parse_orders(records)),
+    return sales.sale_detail(sales.order_lines(records), changes.latest_orders(changes.parse_orders(records), ["id", "user_id", "create_date"]),
                              changes.user_profiles_latest(records), table(spark, tables_dir, "sku_info"))
 
 

@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators import changes, launches, sales
+from shopstream.operators import activity, changes, launches, sales
 from shopstream.session import new_run_dir, table_path
 from shopstream.sources import documents, tables
 from shopstream.sources.changelog import DEFAULT_SUBSCRIPTION, subscribe
 
 LAUNCH_REJECT_SCHEMA = "msg_offset BIGINT, value STRING, reason STRING, arrival_date STRING"
+FIRST_DAY_SCHEMA = "mid STRING, first_day STRING"
 MOVIE_BODY = [("id", "STRING"), ("name", "STRING")]
 
 
@@ -34,6 +35,23 @@ def read_active_devices(spark: SparkSession, path: str) -> DataFrame:
     return tables.read_table(spark, path, launches.LAUNCH_TABLE_SCHEMA).select(*launches.LAUNCH_COLUMNS)
 
 
+def record_first_days(spark: SparkSession, batch: DataFrame, path: str) -> list:
+    """Merge a batch of valid launches into the stored table of devices' first
+    days (partitioned by ``first_day``).  Returns touched days.
+
+    Only devices that are new, or active earlier than recorded, are written: an
+    ordinary batch touches the latest days alone, and a repeated one nothing.
+    """
+    known = read_first_days(spark, path).withColumnRenamed("first_day", "known")
+    earlier = activity.first_days(batch).join(known, "mid", "left").where("known IS NULL OR first_day < known")
+    return tables.upsert(spark, earlier, path, FIRST_DAY_SCHEMA, "first_day", keys=["mid"], order=["first_day"],
+                         reduced=True)
+
+
+def read_first_days(spark: SparkSession, path: str) -> DataFrame:
+    return tables.read_table(spark, path, FIRST_DAY_SCHEMA).select("mid", "first_day")
+
+
 def upsert_orders(spark: SparkSession, parsed: DataFrame, path: str) -> list:
     """Upsert parsed orders (with ``seq``, ``pos``) into the order table
     (partitioned by ``create_date``): per id the largest ``(seq, pos)`` wins,
@@ -90,11 +108,18 @@ def build_sale_detail(spark: SparkSession, change_log_path: str, sku_path: str,
     days it writes."""
     entries = changes.row_changes(subscribe(tables.spread(spark.read.parquet(change_log_path), partitions), pattern))
     records = changes.flatten_after_images(entries)
-    detail = sales.sale_detail(sales.order_lines(records), changes.latest_orders(changes.parse_orders(records)),
+    detail = sales.sale_detail(sales.order_lines(records), changes.latest_orders(changes.parse_orders(records), ["id", "user_id", "create_date"]),
                                changes.user_profiles_latest(records), spark.read.parquet(sku_path))
     tables.overwrite_partitions(spark, detail, table, "dt")
 
 
+def build_daily_purchases(spark: SparkSession, sale_detail: str, sku_path: str, table: str) -> None:
+    """Group the stored sale-detail table into purchases per day, buyer and
+    product, partitioned by ``dt``; a rerun replaces the days it writes."""
+    detail = tables.read_table(spark, sale_detail, sales.SALE_DETAIL_SCHEMA)
+    tables.overwrite_partitions(spark, sales.daily_purchases(detail, spark.read.parquet(sku_path)), table, "dt")
+
+
 def load_movies(spark: SparkSession, writes_path: str, collection: str) -> list:
     """Apply movie document writes (single and bulk) to the collection."""
     writes = spark.read.parquet(writes_path).select("doc_id", "write_id", "id", "name")
@@ -132,6 +157,13 @@ def sale_detail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         *sales.SALE_DETAIL_COLUMNS)
 
 
+def daily_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run, skus = new_run_dir(spark, "daily_purchases"), table_path(tables_dir, "sku_info")
+    build_sale_detail(spark, table_path(tables_dir, "binlog_entries"), skus, f"{run}/sale_detail")
+    build_daily_purchases(spark, f"{run}/sale_detail", skus, f"{run}/purchases")
+    return tables.read_table(spark, f"{run}/purchases", sales.PURCHASE_SCHEMA).select(*sales.PURCHASE_COLUMNS)
+
+
 def movie_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "movie_collection")
     load_movies(spark, table_path(tables_dir, "movie_writes"), f"{run}/movies")

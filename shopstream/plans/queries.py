@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.operators import activity, changes, launches, reports, revenue, sales, search
+from shopstream.operators import activity, attribution, changes, launches, reports, revenue, sales, search
 from shopstream.plans import inputs
 from shopstream.sources.changelog import DEFAULT_SUBSCRIPTION, subscribe
 
@@ -37,19 +37,19 @@ def first_launch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dau_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.dau_by_day(inputs.active_devices(spark, tables_dir))
+    return activity.dau_by_day(inputs.first_hours(spark, tables_dir))
 
 
 def dau_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.dau_hourly(inputs.active_devices(spark, tables_dir))
+    return activity.dau_hourly(inputs.first_hours(spark, tables_dir))
 
 
 def fill_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.fill_hours(activity.dau_hourly(inputs.active_devices(spark, tables_dir)))
+    return activity.fill_hours(activity.dau_hourly(inputs.first_hours(spark, tables_dir)))
 
 
 def cumulative_dau(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.cumulative_dau(activity.fill_hours(activity.dau_hourly(inputs.active_devices(spark, tables_dir))))
+    return activity.cumulative_dau(activity.fill_hours(activity.dau_hourly(inputs.first_hours(spark, tables_dir))))
 
 
 def launch_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,11 +61,11 @@ def hourly_active(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.new_devices(inputs.active_devices(spark, tables_dir))
+    return activity.new_devices(inputs.first_hours(spark, tables_dir))
 
 
 def device_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.device_retention(inputs.active_devices(spark, tables_dir))
+    return activity.device_retention(inputs.first_hours(spark, tables_dir))
 
 
 def approx_dau_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def dau_by_local_day(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_ZON
 # reports ------------------------------------------------------------------
 
 def hourly_comparison(spark: SparkSession, tables_dir: str, metric: str | None = None) -> DataFrame:
-    series = reports.hourly_series(inputs.active_devices(spark, tables_dir), inputs.orders(spark, tables_dir))
+    series = reports.hourly_series(inputs.first_hours(spark, tables_dir), inputs.orders(spark, tables_dir))
     return reports.hourly_comparison(series, metric)
 
 
@@ -92,20 +92,20 @@ def hourly_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.kpi_summary(inputs.active_devices(spark, tables_dir), inputs.orders(spark, tables_dir))
+    return reports.kpi_summary(inputs.first_hours(spark, tables_dir), inputs.orders(spark, tables_dir))
 
 
 def day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.day_over_day(inputs.active_devices(spark, tables_dir), inputs.orders(spark, tables_dir))
+    return reports.day_over_day(inputs.first_hours(spark, tables_dir), inputs.orders(spark, tables_dir))
 
 
 def metrics_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = inputs.valid_launches(spark, tables_dir, per_message=False)
-    return reports.metrics_history(launches.first_launch_with_counts(valid), inputs.orders(spark, tables_dir))
+    return reports.metrics_history(launches.first_hours_with_counts(valid), inputs.orders(spark, tables_dir))
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, day: str = "2026-03-15") -> DataFrame:
-    return reports.dashboard_refresh(inputs.active_devices(spark, tables_dir),
+    return reports.dashboard_refresh(inputs.first_hours(spark, tables_dir),
                                      inputs.orders(spark, tables_dir), day)
 
 
@@ -160,18 +160,18 @@ def gmv_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def province_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue.province_sales(inputs.orders(spark, tables_dir),
+    return revenue.province_sales(inputs.orders(spark, tables_dir, ["province_id", "create_date"]),
                                   inputs.table(spark, tables_dir, "province_dim"))
 
 
 def province_sales_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue.province_sales_by_day(inputs.orders(spark, tables_dir),
+    return revenue.province_sales_by_day(inputs.orders(spark, tables_dir, ["province_id", "create_date"]),
                                          inputs.table(spark, tables_dir, "province_dim"))
 
 
 def order_replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = inputs.parsed_orders(spark, tables_dir)
-    return revenue.order_replay_audit(parsed, changes.latest_orders(parsed))
+    return revenue.order_replay_audit(parsed, changes.latest_orders(parsed, changes.REVENUE_COLUMNS))
 
 
 def sale_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,6 +198,16 @@ def sale_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.sale_search(inputs.sale_detail(spark, tables_dir), *SALE_SEARCH)
 
 
+def order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    orders = inputs.orders(spark, tables_dir, ["id", "user_id", "create_date", "create_time", "total_amount"])
+    return attribution.order_attribution(orders, inputs.valid_launches(spark, tables_dir, per_message=False))
+
+
+def payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.payment_reconciliation(inputs.orders(spark, tables_dir, ["id", "create_date", "total_amount"]),
+                                          revenue.payments(inputs.change_records(spark, tables_dir)))
+
+
 # search -------------------------------------------------------------------
 
 def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -255,6 +255,7 @@ LAUNCH_COUNT = _with(LAUNCH_CTES, "SELECT log_date, count(*) AS launches FROM la
 HOURLY_ACTIVE = _with(LAUNCH_CTES, """
 SELECT log_date, log_hour, count(DISTINCT mid) AS devices FROM launches GROUP BY log_date, log_hour""")
 NEW_DEVICES = _with(LAUNCH_CTES, "SELECT log_date, new_devices FROM new_devices")
+DEVICE_FIRST_DAY = _with(LAUNCH_CTES, "SELECT mid, d AS first_day FROM first_day")
 DAU_BY_LOCAL_DAY = _with(LAUNCH_CTES, """
 SELECT strftime(timezone('Asia/Shanghai', epoch_ms(ts)::TIMESTAMPTZ), '%Y-%m-%d') AS local_date,
        count(DISTINCT mid) AS dau
@@ -311,6 +312,14 @@ GROUP BY r.create_date""")
 # sales -------------------------------------------------------------------------
 SALE_DETAIL = _with(SALE_CTES, "SELECT * FROM sale_detail")
 SALE_DETAIL_JOB = SALE_DETAIL
+DAILY_PURCHASES_JOB = _with(SALE_CTES, """
+SELECT d.dt, d.user_id, d.sku_id, any_value(d.user_gender) AS user_gender, any_value(d.user_age) AS user_age,
+       any_value(d.user_level) AS user_level, any_value(s.sku_name) AS sku_name,
+       any_value(CAST(s.spu_id AS VARCHAR)) AS spu_id, any_value(CAST(s.tm_id AS VARCHAR)) AS sku_tm_id,
+       any_value(CAST(s.category3_id AS VARCHAR)) AS sku_category3_id, CAST(sum(d.sku_num) AS BIGINT) AS sku_num,
+       count(DISTINCT d.order_id) AS order_count, CAST(sum(d.sku_price * d.sku_num) AS DOUBLE) AS order_amount
+FROM sale_detail d LEFT JOIN sku_info s ON CAST(s.sku_id AS VARCHAR) = d.sku_id
+GROUP BY d.dt, d.user_id, d.sku_id""")
 AGE_BAND_SHARE = _with(SALE_CTES, """
 SELECT dt, b.name, count(*) FILTER (WHERE
          (b.name = 'under_20' AND user_age < 20) OR
@@ -385,6 +394,24 @@ SELECT f.metric, CAST(f.d AS VARCHAR) AS day, f.value, p.value AS prev,
 FROM filled f LEFT JOIN filled p ON p.metric = f.metric AND p.d = f.d - 1""")
 
 # search ------------------------------------------------------------------------
+ORDER_ATTRIBUTION = _with(LAUNCH_CTES + "," + ORDER_CTES, """
+SELECT o.id, o.user_id, o.create_date, o.total_amount, l.mid, l.ch, l.area, l.os, l.vs, l.ts AS launch_ts
+FROM orders o LEFT JOIN launches l
+  ON l.uid = o.user_id AND o.user_id <> '' AND l.ts <= epoch_ms(TRY_CAST(o.create_time AS TIMESTAMP))
+QUALIFY row_number() OVER (PARTITION BY o.id ORDER BY l.ts DESC NULLS LAST, l.msg_offset DESC NULLS LAST) = 1""")
+PAYMENT_RECONCILIATION = _with(ORDER_CTES + """,
+payments AS (
+  SELECT record['order_id'] AS order_id, TRY_CAST(record['total_amount'] AS DECIMAL(18, 2)) AS amount
+  FROM records
+  WHERE table_name = 'payment_info' AND event_type = 'INSERT' AND length(record['id']) > 0
+    AND length(record['order_id']) > 0
+  QUALIFY row_number() OVER (PARTITION BY record['id'] ORDER BY seq DESC, pos DESC) = 1
+),
+paid AS (SELECT order_id, count(*) AS payments, sum(amount) AS amount FROM payments GROUP BY order_id)
+""", """
+SELECT coalesce(o.id, p.order_id) AS order_id, o.create_date, CAST(o.total_amount AS DOUBLE) AS order_amount,
+       coalesce(p.payments, 0) AS payments, CAST(p.amount AS DOUBLE) AS paid_amount
+FROM orders o FULL JOIN paid p ON p.order_id = o.id""")
 SCAN_DOCUMENTS = """
 SELECT 'student' AS collection, '_doc' AS doc_type, doc_id, sex, favo, class_id, CAST(age AS INTEGER) AS age
 FROM student_docs

@@ -13,10 +13,10 @@ READ_ONLY = ["parse_launches", "launch_rejects", "first_launch", "dau_by_day", "
              "hourly_comparison", "kpi_summary", "day_over_day", "metrics_history", "read_change_log",
              "row_changes", "route_changes", "flatten_after_images", "encode_changes", "parse_orders",
              "order_rejects", "user_profiles_latest", "order_current_state", "gmv_by_day", "gmv_hourly",
-             "province_sales", "order_replay_audit", "sale_detail", "age_band_share", "gender_share",
+             "province_sales", "order_replay_audit", "order_attribution", "payment_reconciliation", "sale_detail", "age_band_share", "gender_share",
              "sales_by_name", "scan_documents", "term_filter", "text_match", "relevance_score", "bool_search",
              "hit_count", "terms_facet", "terms_facet_max", "search_page", "top_terms"]
-STORING = ["active_devices_backfill", "orders_backfill", "sale_detail_job", "movie_bulk_load"]
+STORING = ["active_devices_backfill", "orders_backfill", "sale_detail_job", "daily_purchases_job", "movie_bulk_load"]
 
 
 def _check(spark, name, fn, tables_dir):

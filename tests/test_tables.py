@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from shopstream.operators import launches
+from shopstream.operators import activity, launches
 from shopstream.plans import jobs, queries
 from shopstream.sources import documents, tables
 
@@ -90,3 +90,20 @@ def test_sale_detail_rerun_gives_the_same_table(spark, small_dir, work_dir):
     first = sorted((tuple(r) for r in spark.read.parquet(f"{work_dir}/sale").collect()), key=repr)
     jobs.build_sale_detail(spark, *args)
     assert sorted((tuple(r) for r in spark.read.parquet(f"{work_dir}/sale").collect()), key=repr) == first
+
+
+def test_first_days_move_back_but_never_forward(spark, work_dir):
+    table = f"{work_dir}/first_days"
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, "mid string, log_date string")
+
+    late = batch(("a", "2026-03-01"), ("c", "2026-03-03"))
+    jobs.record_first_days(spark, batch(("a", "2026-03-02"), ("a", "2026-03-04"), ("b", "2026-03-02")), table)
+    assert jobs.record_first_days(spark, late, table)
+    assert jobs.record_first_days(spark, late, table) == []
+    assert jobs.record_first_days(spark, batch(("b", "2026-03-09")), table) == []
+    found = jobs.read_first_days(spark, table)
+    assert {tuple(r) for r in found.collect()} == {("a", "2026-03-01"), ("b", "2026-03-02"), ("c", "2026-03-03")}
+    assert {tuple(r) for r in activity.new_devices_of(found).collect()} == {
+        ("2026-03-01", 1), ("2026-03-02", 1), ("2026-03-03", 1)}
