@@ -156,6 +156,7 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     Text without letters and null text go. The model learns from the documents' own languages.
     """
     model = train(docs)
-    found = docs.withColumn("_language", identify(F.col("text"), model)["lang_pred"])
+    # Out of a generator, the language is computed once; else the filter below would compute it again.
+    found = docs.select("*", F.explode_outer(F.array(identify(F.col("text"), model)["lang_pred"])).alias("_language"))
     return (found.where(F.col("_language") != UNKNOWN)
             .withColumn("lang", F.coalesce("lang", "_language")).select(*docs.columns))
