@@ -26,6 +26,14 @@ def count_words(text: bytes) -> int:
     return int(np.count_nonzero(inside[1:] > inside[:-1]) + inside[:1].sum())
 
 
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word of UTF-8 text."""
+    inside = np.zeros(len(text) + 2, dtype=bool)
+    inside[1:-1] = _IS_WORD[np.frombuffer(text, np.uint8)]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
+
+
 def strings(column: pa.Array) -> list[str]:
     """Values of a string column; null counts as empty."""
     return [x or "" for x in column.to_pylist()]
