@@ -3,7 +3,8 @@
 Documents and labelled examples are vectors of TF-IDF weights over the words and word stems that toxic examples use far
 more often than others. An inverted index with block maxima finds the examples of largest cosine exactly: blocks are
 visited in the order of their upper bounds, until no further block can hold a nearer example. The neighbours' votes,
-weighted by cosine, are calibrated on the examples themselves, each left out of its own search.
+weighted by cosine, are calibrated on the examples themselves, each left out of its own search. Where toxic examples are
+sampled more densely than others, or less, weights restore their share among all labels.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ class ExampleIndex:
     ids: np.ndarray
     labels: np.ndarray
     k: int
+    #: How many labels an example stands for, less or more than the average one: for clean and for toxic examples.
+    shares: np.ndarray = field(default_factory=lambda: np.ones(2))
     slope: float = 1.0
     shift: float = 0.0
     no_neighbours: float = 0.0
@@ -98,8 +101,10 @@ class ExampleIndex:
         return best
 
     def vote(self, near: list[tuple[float, int]]) -> float:
-        """Share of toxic neighbours, weighted by cosine and drawn a little towards none."""
-        return sum(s * self.labels[i] for s, i in near) / (sum(s for s, _ in near) + 0.5)
+        """Share of toxic neighbours, weighted by cosine and by what they stand for, and drawn a little towards none."""
+        clean, toxic = self.shares.tolist()
+        bad = toxic * sum(s for s, i in near if self.labels[i])
+        return bad / (bad + clean * sum(s for s, i in near if not self.labels[i]) + 0.5)
 
     def score(self, text: str) -> tuple[float, list[int]]:
         """Calibrated score of a text, and the ids of its three nearest examples."""
@@ -117,13 +122,13 @@ class ExampleIndex:
         return answer
 
 
-def _calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of a logistic curve from votes to labels, by Newton's method with a small penalty."""
+def _calibrate(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """Slope and shift of a logistic curve from votes to weighted labels, by Newton's method with a small penalty."""
     x, theta = np.column_stack([votes, np.ones_like(votes)]), np.array([4.0, -2.0])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ theta, -30, 30)))
-        slope = x.T @ (labels - p) - 0.05 * (theta - [4.0, -2.0])
-        theta = theta + np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + 0.05 * np.eye(2), slope)
+        slope = x.T @ (weights * (labels - p)) - 0.05 * (theta - [4.0, -2.0])
+        theta = theta + np.linalg.solve(x.T @ (x * (weights * p * (1 - p))[:, None]) + 0.05 * np.eye(2), slope)
     return max(float(theta[0]), 0.1), float(theta[1])
 
 
@@ -132,11 +137,12 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, max_fe
     """Index of labelled examples: ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1).
 
     At most ``max_examples`` labels are used, picked by a hash of the id, half of them toxic if there are enough; of
-    texts that are near copies, one counts. Rows with a null id, text or label teach nothing. Without toxic examples,
-    every score is 0.
+    texts that are near copies, one counts. Votes and calibration weight each class by its share of all labels over its
+    share of the picked ones. Rows with a null id, text or label teach nothing. Without toxic examples, every score is 0.
     """
     small_batches(docs.sparkSession)
     usable = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    totals = usable.agg(F.count_if(F.col("toxic") != 1), F.count_if(F.col("toxic") == 1)).first()
     order = (F.xxhash64("doc_id"), F.col("doc_id"))
     picked = (usable.where("toxic = 1").orderBy(*order).limit(max_examples // 2)
               .unionByName(usable.where("toxic != 1").orderBy(*order).limit(max_examples // 2)))
@@ -151,7 +157,8 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, max_fe
                   & (_surprise("bad", "good", toxic / max(toxic + clean, 1)) >= MIN_SURPRISE))
            .orderBy(F.desc(F.col("bad") / (F.col("good") + 1)), "unit").limit(max_features).collect())
     idf = np.array([math.log((toxic + clean + 1) / (r.bad + r.good + 1)) + 1 for r in use])
-    index = ExampleIndex({r.unit: i for i, r in enumerate(use)}, idf, np.zeros(0), np.zeros(0), k)
+    index = ExampleIndex({r.unit: i for i, r in enumerate(use)}, idf, np.zeros(0), np.zeros(0), k,
+                         _shares(np.array(totals), max_examples // 2))
     wanted = F.broadcast(rows.select("doc_id", "toxic"))
     texts = docs.join(wanted, "doc_id").select("doc_id", "toxic", _feature_counts(F.col("text"), index).alias("counts"))
     examples = texts.orderBy("doc_id").collect()
@@ -160,14 +167,20 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, max_fe
     index.labels = np.array([float(r.toxic) for r in examples if r.counts])
     points = [index.vector(v) for v in vectors if v]
     index.build(points)
-    without = [r.toxic for r in examples if not r.counts]
-    index.no_neighbours = (sum(without) + 0.01) / (len(without) + 1) if toxic else 0.0
+    harmless, insulting = (index.shares[int(x)] * sum(r.toxic == x for r in examples if not r.counts) for x in (False, True))
+    index.no_neighbours = float(insulting + 0.01) / float(harmless + insulting + 1) if toxic else 0.0
     if points:
         votes = np.array([index.vote(index.nearest(*p, skip=i)) for i, p in enumerate(points)])
-        index.slope, index.shift = _calibrate(votes, index.labels)
+        index.slope, index.shift = _calibrate(votes, index.labels, index.shares[index.labels.astype(int)])
     return index
 
 
+def _shares(totals: np.ndarray, most: int) -> np.ndarray:
+    """Each class's share of all labels over its share of the picked ones, of which there are at most so many a class."""
+    picked = np.minimum(totals, most)
+    return totals / np.maximum(picked, 1) * picked.sum() / max(totals.sum(), 1)
+
+
 def _surprise(bad: str, good: str, share: float) -> Column:
     """Log-likelihood ratio statistic of two counts, against a split by share."""
     def part(n: Column, expected: Column) -> Column:
