@@ -26,7 +26,13 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _LONG = re.compile(r"[A-Za-z0-9+/=_.-]{24,}")
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{32,}={0,2}")
 _SIGNED = re.compile(r"([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{4,})\.([A-Za-z0-9_-]*)")
-_PEM = re.compile(r"-----BEGIN ((?:[A-Z0-9]+ ){0,3}PRIVATE KEY)-----([^-]*)-----END \1-----")
+_PEM = re.compile(r"-----BEGIN ((?:[A-Z0-9]+ ){0,3}PRIVATE KEY)-----((?:[^-]|-(?!----))*)-----END \1-----")
+#: Line breaks as string literals write them, and what else stands around the lines of a key there.
+_ESCAPED_BREAK = re.compile(r"\\+[rn]")
+_QUOTING = re.compile(r"[\s\\\"',]+")
+#: Headers of an encrypted key, also where its lines were joined by blanks, and any other header line.
+_ENCRYPTED = re.compile(r"Proc-Type:\s*4,\s*ENCRYPTED\s+DEK-Info:\s*[A-Za-z0-9-]+(?:,[0-9A-Fa-f]+)?(?!\S)")
+_HEADER = re.compile(r"^[^\S\n]*[\"']?[A-Za-z][A-Za-z0-9-]*:.*$", re.MULTILINE)
 
 
 def decode(text: str) -> bytes:
@@ -73,6 +79,16 @@ def is_key(data: bytes) -> bool:
     return 7 <= size <= 40 and data[4 : 4 + size].startswith((b"ssh-", b"ecdsa-")) and len(data) > 8 + size
 
 
+def is_private_key(body: str) -> bool:
+    """Whether what stands between the marks of a private key is one: bare, with headers, or in a string literal.
+
+    An encrypted body has no structure to check, so its headers decide.
+    """
+    bare, encrypted = _ENCRYPTED.subn("\n", _ESCAPED_BREAK.sub("\n", body))
+    data = decode(_QUOTING.sub("", _HEADER.sub("", bare)))
+    return len(data) >= 16 if encrypted else is_key(data)
+
+
 def is_signed_header(text: str) -> bool:
     """Whether text decodes to the JSON header of a signed token."""
     try:
@@ -90,7 +106,7 @@ def spans(text: str) -> Iterator[tuple[int, int, int]]:
     if "AKIA" in text:
         yield from ((m.start(), 1, m.end()) for m in _ACCESS.finditer(text))
     if "-----BEGIN " in text:
-        yield from ((m.start(), 4, m.end()) for m in _PEM.finditer(text) if is_key(decode("".join(m[2].split()))))
+        yield from ((m.start(), 4, m.end()) for m in _PEM.finditer(text) if is_private_key(m[2]))
     for run in _LONG.finditer(text):
         a, b = run.span()
         yield from ((m.start(), 2, m.end()) for m in _HEX.finditer(text, a, b))
