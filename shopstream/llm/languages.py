@@ -151,12 +151,12 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """Documents whose language can be told, with ``lang`` filled in where it was null.
+    """Documents with at least one letter, with ``lang`` filled in where it was null.
 
-    Text without letters and null text go. The model learns from the documents' own languages.
+    Text without letters and null text go. The model learns from the documents' own languages; where none has one,
+    ``lang`` stays null.
     """
-    model = train(docs)
-    # Out of a generator, the language is computed once; else the filter below would compute it again.
-    found = docs.select("*", F.explode_outer(F.array(identify(F.col("text"), model)["lang_pred"])).alias("_language"))
-    return (found.where(F.col("_language") != UNKNOWN)
-            .withColumn("lang", F.coalesce("lang", "_language")).select(*docs.columns))
+    model, found = train(docs), docs.where(F.col("text").rlike(r"\p{L}"))
+    if not model.languages:
+        return found
+    return found.withColumn("lang", F.coalesce("lang", identify(F.col("text"), model)["lang_pred"]))
