@@ -15,6 +15,8 @@ from .words import LETTERS, fold, small_batches, strings
 
 UNKNOWN = "und"
 MAX_GRAM = 5
+#: Languages up to which each has its full number of words and n-grams.
+FULL = 8
 
 
 @dataclass
@@ -97,17 +99,24 @@ def _scored(counts: list, languages: list[str]) -> tuple[list[str], np.ndarray]:
     return [*table], (scores - scores.mean(axis=1, keepdims=True)).astype(np.float32)
 
 
-def train(docs: DataFrame, max_docs: int = 8_000, max_words: int = 20_000, max_grams: int = 8_000) -> LanguageModel:
+def train(docs: DataFrame, max_docs: int = 4_000, max_words: int = 20_000, max_grams: int = 8_000) -> LanguageModel:
     """Learns from ``text`` and ``lang``.
 
-    At most ``max_docs`` documents are read, picked by a hash of their id, and the most frequent ``max_words`` words and
-    ``max_grams`` n-grams of each length are kept per language. Rows without text or language teach nothing; without any
-    rows, every prediction is ``und``.
+    Of each language, about ``max_docs`` documents are read, picked by a hash of their id, or all if there are fewer; so
+    rare languages are learned too. The most frequent ``max_words`` words and ``max_grams`` n-grams of each length are
+    kept per language, and fewer of each beyond ``FULL`` languages, to bound the model. Rows without text or language
+    teach nothing; without any rows, every prediction is ``und``.
     """
     small_batches(docs.sparkSession)
     known = docs.where("lang is not null and text is not null")
-    picked = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-    lowered = (known.join(F.broadcast(picked), "doc_id", "left_semi")
+    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    large = {lang: int(max_docs / n * 2**53) for lang, n in sizes.items() if n > max_docs}
+    if large:
+        most = F.create_map(*(F.lit(x) for pair in large.items() for x in pair))[F.col("lang")]
+        known = known.where(most.isNull() | (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) < most))
+    room = min(1.0, FULL / max(1, len(sizes)))
+    max_words, max_grams = math.ceil(max_words * room), math.ceil(max_grams * room)
+    lowered = (known
                .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("unit")).where("unit != ''"))
     words = lowered.groupBy("lang", "unit").agg(F.count("*").alias("n"))
     top = W.partitionBy("lang", "size").orderBy(F.desc("n"), "unit")
