@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -11,12 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from .words import LETTERS, fold, small_batches, strings
+from .words import fold, small_batches, strings
 
 UNKNOWN = "und"
 MAX_GRAM = 5
 #: Languages up to which each has its full number of words and n-grams.
 FULL = 8
+#: Letters of a word. Longer runs, as in scripts without blanks, count as several words.
+LONGEST = 60
+
+_WORDS = re.compile(r"[^\W\d_]{1,%d}" % LONGEST)
 
 
 @dataclass
@@ -42,7 +47,7 @@ class LanguageModel:
 
     def _parts(self, word: str) -> list[int]:
         """Rows of the longest known n-grams of an unseen word."""
-        word, known = f"<{word[:60]}>", self.grams
+        word, known = f"<{word}>", self.grams
         for n in range(MAX_GRAM, 0, -1):
             rows = [known[g] for i in range(len(word) - n + 1) if (g := word[i : i + n]) in known]
             if rows:
@@ -78,7 +83,7 @@ class LanguageModel:
 
     def predict(self, text: str) -> tuple[str, float]:
         """Best language of a text and its share of the evidence."""
-        words = LETTERS.findall(text.lower())
+        words = _WORDS.findall(text.lower())
         if not words or not self.languages:
             return UNKNOWN, 0.0
         total = self._total(words) / math.sqrt(len(words))
@@ -116,11 +121,11 @@ def train(docs: DataFrame, max_docs: int = 4_000, max_words: int = 20_000, max_g
         known = known.where(most.isNull() | (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) < most))
     room = min(1.0, FULL / max(1, len(sizes)))
     max_words, max_grams = math.ceil(max_words * room), math.ceil(max_grams * room)
-    lowered = (known
-               .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("unit")).where("unit != ''"))
+    found = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{1,%d}" % LONGEST), F.lit(0))
+    lowered = known.select("lang", F.explode(found).alias("unit"))
     words = lowered.groupBy("lang", "unit").agg(F.count("*").alias("n"))
     top = W.partitionBy("lang", "size").orderBy(F.desc("n"), "unit")
-    padded = F.concat(F.lit("<"), F.substring("unit", 1, 60), F.lit(">"))
+    padded = F.concat(F.lit("<"), F.col("unit"), F.lit(">"))
     grams = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(MAX_GRAM)), lambda k: F.transform(
         F.sequence(F.lit(1), F.greatest(F.length(padded) - k + 1, F.lit(1))), lambda i: F.substring(padded, i, k))))
     pieces = (words.select("lang", F.explode(grams).alias("unit"), "n").groupBy("lang", "unit")
