@@ -62,14 +62,18 @@ class Tree:
                 todo += [(c, at[best == i]) for i, c in enumerate(self.children[node])]
         return out
 
-    def search(self, query: np.ndarray, visits: int) -> list[int]:
-        """The first leaves that a best-bin-first search from the root visits."""
+    def search(self, query: np.ndarray, visits: int, sizes: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The first leaves that a best-bin-first search from the root visits; more, until they hold ``least`` rows.
+
+        ``sizes`` has the number of rows by leaf.
+        """
         likely = self.matrix @ query
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < visits:
+        queue, found, rows = [(0.0, 0)], [], 0
+        while queue and (len(found) < visits or rows < least):
             _, node = heapq.heappop(queue)
             if self.leaf[node] >= 0:
                 found.append(self.leaf[node])
+                rows += sizes.get(self.leaf[node], 0) if sizes else 0
             for child in self.children[node]:
                 heapq.heappush(queue, (-float(likely[child]), child))
         return found
@@ -156,7 +160,7 @@ def search(vectors: DataFrame, queries: Column, k: int = 20, max_sample: int = 2
         out = []
         for query in np.array(column.to_pylist(), dtype=np.float64):
             by: dict[int, list[int]] = {}
-            for leaf in tree.search(query, tree.visits):
+            for leaf in tree.search(query, tree.visits, counts, k + 1):
                 for part in range(parts.get(leaf, 0)):
                     by.setdefault(first[leaf] + part, []).append(leaf)
             out.append([{"shelf": s, "leaves": found} for s, found in by.items()])
