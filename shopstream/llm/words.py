@@ -19,6 +19,14 @@ LETTERS = re.compile(r"[^\W\d_]+")
 _IS_WORD = np.zeros(256, dtype=bool)
 _IS_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
+#: Bytes of words, with A-Z in lower case; all others turn into blanks.
+_WORDS_ONLY = bytes(32 if not _IS_WORD[c] else c + 32 if 65 <= c <= 90 else c for c in range(256))
+
+
+def split_words(text: bytes) -> list[bytes]:
+    """Words of UTF-8 text, with A-Z in lower case."""
+    return text.translate(_WORDS_ONLY).split()
+
 
 def count_words(text: bytes) -> int:
     """Number of words of UTF-8 text, without building them."""
