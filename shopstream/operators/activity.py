@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.calendar import hours_of_day, local_day
+from shopstream.operators.launches import FIRST_LAUNCH_ORDER
 
 # log2 of the sketch's register count: relative standard error about 0.8%, so
 # a 5% bound is six standard errors away; small groups stay exact lists
@@ -79,6 +80,29 @@ def new_devices(active: DataFrame) -> DataFrame:
     return device_days(active).select("log_date", "new_devices")
 
 
+def earlier_launches(firsts: DataFrame, stored: DataFrame) -> DataFrame:
+    """First launches that the active-device table lacks, or that are earlier than its own for that device and day.
+
+    ``old_hour`` is the hour that the table has for the device now, NULL for a new one.
+    """
+    order = F.struct(*FIRST_LAUNCH_ORDER)
+    known = stored.select("mid", "log_date", order.alias("_known"), F.col("log_hour").alias("old_hour"))
+    found = firsts.withColumn("_own", order).join(known, ["mid", "log_date"], "left")
+    return found.where(F.col("_known").isNull() | (F.col("_own") < F.col("_known"))).drop("_own", "_known")
+
+
+def corrected_hours(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """Hourly device figures that change once the rows of ``earlier_launches`` are stored, before and after it."""
+    def count(rows: DataFrame, hour: str, before: int, change: int) -> DataFrame:
+        return rows.select("log_date", F.col(hour).alias("log_hour"), F.lit(before).alias("before"), F.lit(change).alias("change"))
+
+    counts = (count(stored, "log_hour", 1, 0).unionByName(count(changed, "log_hour", 0, 1))
+              .unionByName(count(changed.where("old_hour IS NOT NULL"), "old_hour", 0, -1)))
+    sums = counts.groupBy("log_date", "log_hour").agg(F.sum("before").alias("dau_before"), F.sum("change").alias("_change"))
+    return sums.where("_change <> 0").select("log_date", "log_hour", "dau_before",
+                                             (F.col("dau_before") + F.col("_change")).alias("dau_after"))
+
+
 def first_days(launches: DataFrame) -> DataFrame:
     """Each device's first active day."""
     return launches.groupBy("mid").agg(F.min("log_date").alias("first_day"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.calendar import text_ms, utc_day_number
+from shopstream.operators.launches import FIRST_LAUNCH_ORDER
 
 LAUNCH_FIELDS = ["mid", "ch", "area", "os", "vs"]
 ORDER_FIELDS = ["id", "user_id", "create_date", "total_amount"]
@@ -15,6 +16,28 @@ AFTER_LAUNCHES = (1 << 63) - 1
 SPREAD = 1000
 
 
+def channel_report(launches: DataFrame, orders: DataFrame, paid: DataFrame) -> DataFrame:
+    """Per day and channel: active and new devices, and the orders, revenue and paid orders that its launches led to.
+
+    A device counts for the channel of its first launch that day, an order for that of its buyer's last launch before
+    it.  NULL stands for launches without a channel and orders without a launch.  ``paid`` has an ``order_id`` per payment.
+    """
+    order = FIRST_LAUNCH_ORDER[:FIRST_LAUNCH_ORDER.index("ch") + 1]
+    firsts = launches.groupBy("mid", F.col("log_date").alias("day")).agg(F.min(F.struct(*order))["ch"].alias("ch"))
+    new = F.col("day") == F.min("day").over(Window.partitionBy("mid"))
+    devices = firsts.select("day", "ch", F.lit(1).alias("dau"), new.cast("int").alias("new_devices"))
+    payments = paid.select(F.col("order_id").alias("id"), F.lit(1).alias("paid_orders")).distinct()
+    sold = order_attribution(orders, launches).join(payments, "id", "left").select(
+        F.col("create_date").alias("day"), "ch", F.lit(1).alias("orders"), "total_amount", "paid_orders")
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
+
+    return devices.unionByName(sold, allowMissingColumns=True).groupBy("day", "ch").agg(
+        total("dau"), total("new_devices"), total("orders"), F.sum("total_amount").cast("double").alias("order_amount"),
+        total("paid_orders"))
+
+
 def order_attribution(orders: DataFrame, launches: DataFrame) -> DataFrame:
     """Each order with its buyer's last launch at or before its creation time.
 

@@ -160,3 +160,38 @@ def latest_orders(parsed: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) ->
     kept = [c for c in columns if c != "id"]
     best = parsed.groupBy("id").agg(F.max(F.struct("seq", "pos", *kept)).alias("_w"))
     return best.select("id", *[F.col(f"_w.{c}").alias(c) for c in kept]).select(*columns)
+
+
+ORDER_LOG_SCHEMA = ORDER_TABLE_SCHEMA.replace("create_hour STRING", "create_hour STRING, moved BOOLEAN")
+
+
+def newest_orders(classified: DataFrame) -> DataFrame:
+    """Of classified order records: the newest valid one per id, with all creation days that its id has had (``days``),
+    and every invalid one.  One aggregation for both, so the records are parsed once; it runs on streams too, where its
+    state is a row per order."""
+    bad = F.col("reason").isNotNull()
+    keys = ["reason", F.when(~bad, F.col("id")).alias("_id"), F.when(bad, F.struct("seq", "pos")).alias("_at")]
+    newest = classified.groupBy(*keys).agg(F.max(F.struct("seq", "pos", *ORDER_COLUMNS)).alias("_w"),
+                                           F.collect_set("create_date").alias("days"))
+    return newest.select("_w.*", "reason", "days")
+
+
+def order_log_rows(newest: DataFrame) -> DataFrame:
+    """Rows to append for new versions of orders: each under its creation day, and a ``moved`` mark under every other of
+    its ``days``, which hides older versions stored there."""
+    rows = newest.select("*", F.explode(F.array_union("days", F.array("create_date"))).alias("_day"))
+    moved = F.col("_day") != F.col("create_date")
+    kept = ("id", "create_date")
+    return rows.select("seq", "pos", "id", *[F.when(~moved, F.col(c)).alias(c) for c in ORDER_COLUMNS if c not in kept],
+                       moved.alias("moved"), F.col("_day").alias("create_date"))
+
+
+def stored_orders(log: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """The order table out of its appended versions: per id and day the newest, unless the order has moved on.
+
+    A filter on ``create_date`` prunes the table's folders; ``columns`` names all that is read of an order.
+    """
+    version = ["seq", "pos", "moved"]
+    kept = [c for c in columns if c not in ("id", "create_date", *version)]
+    best = log.groupBy("id", "create_date").agg(F.max(F.struct(*version, *kept)).alias("_w"))
+    return best.where(~F.col("_w.moved")).select("id", "create_date", "_w.*").select(*columns)

@@ -4,8 +4,9 @@ A launch message's value is a JSON object with ``mid`` (device), ``uid``,
 ``appid``, ``area``, ``os``, ``ch`` (channel), ``type``, ``vs`` (version) and
 ``ts`` (epoch milliseconds).  The JSON is parsed once with an explicit schema;
 ``mid`` and ``ts`` are read as VARIANT so a JSON string can be told from a
-number. The text is parsed as the only member of an array, so text after the
-object, or a second object, makes the message invalid.
+number. The text is parsed as the first member of an array whose second member
+is a fixed mark.  Only an object and nothing else leaves the mark in its place,
+so text after the object, or a second one, makes the message invalid.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ REJECT_REASONS = ["bad_json", "no_mid", "bad_ts", "future_ts"]
 FUTURE_SLACK_MS = MS_PER_DAY
 # an object from the first character that is not white space to the last
 _OBJECT = r"(?s)^\s*\{.*\}\s*\z"
+# what follows the message's text in the array
+_LAST = "message_ends_here"
+_MARK = f',{{"{_LAST}":true}}]'
 _INTEGRAL_DECIMAL = r"^DECIMAL\(\d+,0\)$"
 
 
@@ -50,13 +54,14 @@ def classify_launches(msgs: DataFrame) -> DataFrame:
     and ``reason`` (NULL for a valid launch).  Stateless, so it serves the batch
     backfill and the stream alike.
     """
-    found = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), f"ARRAY<STRUCT<{LAUNCH_JSON_SCHEMA}>>",
+    found = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit(_MARK)), f"ARRAY<STRUCT<{LAUNCH_JSON_SCHEMA}, {_LAST} BOOLEAN>>",
                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # The parsed struct comes out of a one-element generator: filters on the
     # checks below then stay above it instead of being pushed down with the
     # JSON parse copied into every predicate, so each message is parsed once.
     parsed = msgs.select("*", F.explode(F.array(found)).alias("_found")).select(
-        "*", F.when((F.size("_found") == 1) & F.col("value").rlike(_OBJECT), F.get("_found", F.lit(0))).alias("_j"))
+        "*", F.when((F.size("_found") == 2) & F.get("_found", F.lit(1))[_LAST] & F.col("value").rlike(_OBJECT),
+                    F.get("_found", F.lit(0))).alias("_j"))
     mid_type = F.schema_of_variant(F.col("_j.mid"))
     ts_type = F.schema_of_variant(F.col("_j.ts"))
     ts_text = F.try_variant_get(F.col("_j.ts"), "$", "string")
@@ -120,6 +125,22 @@ def first_launch(launches: DataFrame) -> DataFrame:
                        F.col("_w.ts").alias("ts"), "log_date", F.col("_w.log_hour").alias("log_hour"))
 
 
+def first_or_rejected(classified: DataFrame) -> DataFrame:
+    """Of classified messages: ``first_launch`` of the valid ones, and each invalid one (``msg_offset``, ``value``,
+    ``reason`` and its ``arrival_date``).  One aggregation for both, so the messages are parsed once."""
+    bad = F.col("reason").isNotNull()
+    keys = [F.when(bad, F.col("msg_offset")).alias("msg_offset"), *[F.when(~bad, F.col(c)).alias(c) for c in ("mid", "log_date")]]
+    reject = F.struct("value", "reason", arrival_day().alias("arrival_date"))
+    best = classified.groupBy(*keys).agg(
+        F.min(F.when(~bad, F.struct(*FIRST_LAUNCH_ORDER, "log_hour"))).alias("_w"), F.min(F.when(bad, reject)).alias("_r"))
+    return best.select("mid", "log_date", "_w.*", "msg_offset", "_r.*")
+
+
+def arrival_day() -> Column:
+    """Day on which the broker received a message."""
+    return F.to_date(F.col("msg_time").cast("timestamp")).cast("string")
+
+
 def first_hours(launches: DataFrame) -> DataFrame:
     """``mid``, ``log_date`` and the hour of the device's first launch that day.
 

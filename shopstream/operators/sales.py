@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.calendar import whole_years
@@ -105,6 +105,25 @@ def daily_purchases(sales: DataFrame, skus: DataFrame) -> DataFrame:
     return bought.join(products, "sku_id", "left").select(*PURCHASE_COLUMNS)
 
 
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Products bought in the same order, ranked per product: an "also bought" list.
+
+    ``lines`` holds ``order_id`` and ``sku_id``; several lines of a product count once, and lines without one not at all.
+    An order's pairs are listed in one direction and counted before the shuffle; the counts are mirrored.
+    """
+    baskets = lines.where(F.length("sku_id") > 0).groupBy("order_id").agg(F.array_sort(F.collect_set("sku_id")).alias("skus"))
+    single = baskets.select(F.explode("skus").alias("sku_id")).groupBy("sku_id").agg(F.count("*").alias("sku_orders"))
+    firsts = baskets.where(F.size("skus") > 1).select("skus", F.posexplode("skus").alias("at", "a"))
+    later = F.slice("skus", F.col("at") + 2, F.size("skus"))
+    pairs = firsts.select("a", F.explode(later).alias("b")).groupBy("a", "b").agg(F.count("*").alias("orders"))
+    both = F.explode(F.array(F.struct(F.col("a").alias("sku_id"), F.col("b").alias("other_sku_id")),
+                             F.struct(F.col("b").alias("sku_id"), F.col("a").alias("other_sku_id"))))
+    rank = F.row_number().over(Window.partitionBy("sku_id").orderBy(F.desc("orders"), "other_sku_id"))
+    return (pairs.select(both.alias("p"), "orders").select("p.*", "orders").join(single, "sku_id")
+            .select("sku_id", "other_sku_id", "orders", "sku_orders",
+                    (F.lit(100.0) * F.col("orders") / F.col("sku_orders")).alias("pct"), rank.alias("rank")))
+
+
 def sale_search(sales: DataFrame, day: str, keyword: str, offset: int = 0, size: int = 5) -> DataFrame:
     """The sale page's search: one row with the day's matching lines.
 

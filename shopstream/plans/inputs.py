@@ -51,9 +51,9 @@ def subscribed_rows(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT
     return changes.row_changes(subscribe(spread(table(spark, tables_dir, "binlog_entries"), input_partitions(spark)), pattern))
 
 
-def change_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """After-image records of the subscribed database's row changes."""
-    return changes.flatten_after_images(subscribed_rows(spark, tables_dir))
+def change_records(spark: SparkSession, tables_dir: str, carry: Sequence[str] = ()) -> DataFrame:
+    """After-image records of the subscribed database's row changes, with the named columns of their entries."""
+    return changes.flatten_after_images(subscribed_rows(spark, tables_dir), carry)
 
 
 def parsed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

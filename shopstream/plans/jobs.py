@@ -9,30 +9,83 @@ stored rows merge by key, and only the partitions written are replaced.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators import activity, changes, launches, sales
+from shopstream.operators import activity, changes, histories, launches, sales
+from shopstream.plans.inputs import input_partitions
 from shopstream.session import new_run_dir, table_path
 from shopstream.sources import documents, tables
 from shopstream.sources.changelog import DEFAULT_SUBSCRIPTION, subscribe
 
 LAUNCH_REJECT_SCHEMA = "msg_offset BIGINT, value STRING, reason STRING, arrival_date STRING"
 FIRST_DAY_SCHEMA = "mid STRING, first_day STRING"
+CORRECTION_SCHEMA = "log_hour STRING, dau_before BIGINT, dau_after BIGINT, log_date STRING"
 MOVIE_BODY = [("id", "STRING"), ("name", "STRING")]
 
 
 # table writers shared by batch and streaming jobs ---------------------------
 
+def _append(rows: DataFrame, path: str, day: str) -> list:
+    """Append rows to a table partitioned by the column ``day``; returns the days."""
+    days = tables.touched_values(rows, day)
+    if days:
+        tables.append(rows, path, day)
+    return days
+
+
+def _append_batch(rows: DataFrame, path: str, day: str) -> list:
+    """``_append`` for a micro-batch, which is computed once and held meanwhile."""
+    rows = rows.persist()
+    try:
+        return _append(rows, path, day)
+    finally:
+        rows.unpersist()
+
+
 def write_active_devices(spark: SparkSession, first_launches: DataFrame, path: str) -> list:
-    """Upsert first launches into the active-device table (partitioned by
-    ``log_date``): per device-day the earlier row wins.  Returns touched days."""
-    return tables.upsert(spark, first_launches, path, launches.LAUNCH_TABLE_SCHEMA, "log_date",
-                         keys=["mid", "log_date"], order=[*launches.FIRST_LAUNCH_ORDER, "log_hour"])
+    """Append first launches to the active-device table (partitioned by
+    ``log_date``).  Of a device-day's rows the reader keeps the earliest, so
+    stored files stay as they are and a repeated batch changes nothing.
+    Returns touched days."""
+    return _append_batch(first_launches.select(*launches.LAUNCH_COLUMNS), path, "log_date")
 
 
 def read_active_devices(spark: SparkSession, path: str) -> DataFrame:
-    return tables.read_table(spark, path, launches.LAUNCH_TABLE_SCHEMA).select(*launches.LAUNCH_COLUMNS)
+    """The active-device table: the earliest launch per device and day."""
+    return launches.first_launch(tables.read_table(spark, path, launches.LAUNCH_TABLE_SCHEMA))
+
+
+def compact_active_devices(spark: SparkSession, path: str, days: list) -> None:
+    """Leave one row per device in the given days, once the stream has closed them."""
+    tables.compact(spark, path, launches.LAUNCH_TABLE_SCHEMA, "log_date", days, launches.first_launch)
+
+
+def merge_late_launches(spark: SparkSession, late: DataFrame, path: str, corrections: str) -> list:
+    """Merge launches that came too late for the stream into the active-device table, and store the published hourly
+    figures that this changes (partitioned by ``log_date``).  Returns the changed days.
+
+    Only the days of late launches are read, and only device-days that are new or begin earlier than stored are
+    appended: merging the same launches again appends nothing.
+    """
+    found = launches.first_launch(late)
+    days = tables.touched_values(found, "log_date")
+    stored = read_active_devices(spark, path).where(F.col("log_date").isin(days))
+    with tables.staged(spark, activity.earlier_launches(found, stored), path, "log_date") as folder:
+        changed = spark.read.schema(launches.LAUNCH_TABLE_SCHEMA + ", old_hour STRING").parquet(folder)
+        touched = tables.touched_values(changed, "log_date")
+        if touched:
+            tables.overwrite_partitions(spark, activity.corrected_hours(
+                stored.where(F.col("log_date").isin(touched)), changed), corrections, "log_date")
+            tables.append(changed.drop("old_hour"), path, "log_date")
+    return touched
+
+
+def read_corrections(spark: SparkSession, path: str) -> DataFrame:
+    """Hourly figures that a merge of late launches has changed."""
+    return tables.read_table(spark, path, CORRECTION_SCHEMA).select("log_date", "log_hour", "dau_before", "dau_after")
 
 
 def record_first_days(spark: SparkSession, batch: DataFrame, path: str) -> list:
@@ -52,23 +105,47 @@ def read_first_days(spark: SparkSession, path: str) -> DataFrame:
     return tables.read_table(spark, path, FIRST_DAY_SCHEMA).select("mid", "first_day")
 
 
+def write_order_versions(newest: DataFrame, path: str) -> list:
+    """Append new versions of orders, with the ``days`` that they have been stored under, to the order table
+    (partitioned by ``create_date``).  Returns touched days."""
+    return _append_batch(changes.order_log_rows(newest), path, "create_date")
+
+
+def _newer_than_stored(spark: SparkSession, newest: DataFrame, path: str) -> DataFrame:
+    """Versions newer than those in the order table, with the ``days`` that the table has of them."""
+    log = tables.read_table(spark, path, changes.ORDER_LOG_SCHEMA)
+    known = log.groupBy("id").agg(F.max(F.struct("seq", "pos")).alias("_known"), F.collect_set("create_date").alias("_days"))
+    return (newest.join(known, "id", "left").where(F.col("_known").isNull() | (F.struct("seq", "pos") > F.col("_known")))
+            .withColumn("days", F.coalesce("_days", F.array("create_date"))))
+
+
 def upsert_orders(spark: SparkSession, parsed: DataFrame, path: str) -> list:
-    """Upsert parsed orders (with ``seq``, ``pos``) into the order table
-    (partitioned by ``create_date``): per id the largest ``(seq, pos)`` wins,
-    so a replay never adds revenue.  Returns touched days."""
-    return tables.upsert(spark, parsed, path, changes.ORDER_TABLE_SCHEMA, "create_date",
-                         keys=["id"], order=["seq", "pos"], largest=True)
+    """Upsert a batch of parsed orders (with ``seq``, ``pos``) into the order table: per id the largest ``(seq, pos)``
+    wins, so a replay never adds revenue.  Returns touched days.
+
+    A batch job has no state that knows an order's day, so it looks up the ids, versions and days that are stored;
+    records that are no newer are left out.  The stream has that state and reads nothing.
+    """
+    newest = changes.newest_orders(parsed.withColumn("reason", F.lit(None).cast("string")))
+    return write_order_versions(_newer_than_stored(spark, newest, path), path)
+
+
+def read_orders(spark: SparkSession, path: str, columns: Sequence[str] = changes.ORDER_COLUMNS) -> DataFrame:
+    """The order table: one row per order, with the named columns."""
+    return changes.stored_orders(tables.read_table(spark, path, changes.ORDER_LOG_SCHEMA), columns)
 
 
-def read_orders(spark: SparkSession, path: str) -> DataFrame:
-    return tables.read_table(spark, path, changes.ORDER_TABLE_SCHEMA).select(*changes.ORDER_COLUMNS)
+def compact_orders(spark: SparkSession, path: str, days: list) -> None:
+    """Leave one row per order in the given creation days.  Marks of orders that have moved on go too: writers only
+    append an order's newest version, so what a mark has hidden does not come back."""
+    tables.compact(spark, path, changes.ORDER_LOG_SCHEMA, "create_date", days,
+                   lambda log: changes.stored_orders(log, log.columns))
 
 
-def write_launch_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
+def write_launch_rejects(rejects: DataFrame, path: str) -> None:
     """Store rejected launch messages by arrival day, replacing those days."""
-    out = rejects.select("msg_offset", "value", "reason",
-                         F.to_date(F.col("msg_time").cast("timestamp")).cast("string").alias("arrival_date"))
-    tables.overwrite_partitions(spark, launches.one_per_message(out), path, "arrival_date")
+    tables.overwrite_partitions(rejects.sparkSession, rejects.select("msg_offset", "value", "reason", "arrival_date"), path,
+                                "arrival_date")
 
 
 def write_order_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
@@ -82,24 +159,36 @@ def write_order_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> N
 def backfill_active_devices(spark: SparkSession, launch_path: str, table: str, rejects: str,
                             partitions: int | None = None) -> list:
     """Rebuild the active-device table from a whole launch history, including
-    launches too late for the stream; invalid messages go to ``rejects``."""
-    classified = launches.classify_launches(tables.spread(spark.read.parquet(launch_path), partitions))
-    write_launch_rejects(spark, classified.where(F.col("reason").isNotNull()), rejects)
-    valid = classified.where(F.col("reason").isNull())
-    return tables.upsert(spark, launches.first_launch(valid), table, launches.LAUNCH_TABLE_SCHEMA,
-                         "log_date", keys=["mid", "log_date"],
-                         order=[*launches.FIRST_LAUNCH_ORDER, "log_hour"], reduced=True)
+    launches too late for the stream; invalid messages go to ``rejects``.
+
+    The history is parsed once.  Device-days and rejects, which are few beside
+    it, are staged and feed both outputs.  Days that were stored before are
+    compacted, so a rerun leaves one row per device-day too.
+    """
+    msgs, rerun = tables.spread(spark.read.parquet(launch_path), partitions), tables.path_exists(spark, table)
+    with tables.staged(spark, launches.first_or_rejected(launches.classify_launches(msgs)), table) as folder:
+        rows = spark.read.parquet(folder)
+        write_launch_rejects(rows.where("reason IS NOT NULL"), rejects)
+        days = _append(rows.where("reason IS NULL").select(*launches.LAUNCH_COLUMNS), table, "log_date")
+    if rerun:
+        compact_active_devices(spark, table, days)
+    return days
 
 
 def backfill_orders(spark: SparkSession, change_log_path: str, table: str, rejects: str,
                     pattern: str = DEFAULT_SUBSCRIPTION, partitions: int | None = None) -> list:
     """Rebuild the order table from the whole change log; invalid order records
-    go to ``rejects``."""
+    go to ``rejects``.  The log is parsed once; a rerun finds no newer version
+    of any order and appends nothing."""
     entries = changes.row_changes(subscribe(tables.spread(spark.read.parquet(change_log_path), partitions), pattern))
     classified = changes.classify_orders(changes.order_inserts(changes.flatten_after_images(entries)))
-    write_order_rejects(spark, classified.where(F.col("reason").isNotNull()), rejects)
-    valid = classified.where(F.col("reason").isNull()).drop("reason")
-    return upsert_orders(spark, valid, table)
+    with tables.staged(spark, changes.newest_orders(classified), table) as folder:
+        rows = spark.read.parquet(folder)
+        write_order_rejects(spark, rows.where("reason IS NOT NULL"), rejects)
+        newest = rows.where("reason IS NULL")
+        if tables.path_exists(spark, table):
+            return write_order_versions(_newer_than_stored(spark, newest, table), table)
+        return _append(changes.order_log_rows(newest.withColumn("days", F.array("create_date"))), table, "create_date")
 
 
 def build_sale_detail(spark: SparkSession, change_log_path: str, sku_path: str, table: str,
@@ -120,6 +209,13 @@ def build_daily_purchases(spark: SparkSession, sale_detail: str, sku_path: str,
     tables.overwrite_partitions(spark, sales.daily_purchases(detail, spark.read.parquet(sku_path)), table, "dt")
 
 
+def build_buyer_history(spark: SparkSession, change_log_path: str, table: str, pattern: str = DEFAULT_SUBSCRIPTION,
+                        partitions: int | None = None) -> None:
+    """Store every version of the buyers' profiles; a rerun replaces the table."""
+    entries = changes.row_changes(subscribe(tables.spread(spark.read.parquet(change_log_path), partitions), pattern))
+    histories.buyer_history(changes.flatten_after_images(entries, ["execute_time"])).write.mode("overwrite").parquet(table)
+
+
 def load_movies(spark: SparkSession, writes_path: str, collection: str) -> list:
     """Apply movie document writes (single and bulk) to the collection."""
     writes = spark.read.parquet(writes_path).select("doc_id", "write_id", "id", "name")
@@ -131,35 +227,44 @@ def load_movies(spark: SparkSession, writes_path: str, collection: str) -> list:
 def active_devices_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "active_devices_backfill")
     backfill_active_devices(spark, table_path(tables_dir, "launch_msgs"), f"{run}/active_devices",
-                            f"{run}/launch_rejects")
+                            f"{run}/launch_rejects", input_partitions(spark))
     return read_active_devices(spark, f"{run}/active_devices")
 
 
 def scan_active_day(spark: SparkSession, tables_dir: str, day: str = "2026-03-15") -> DataFrame:
     """One day of the stored active-device table, as a dashboard request reads it."""
     run = new_run_dir(spark, "scan_day")
-    backfill_active_devices(spark, table_path(tables_dir, "launch_msgs"), f"{run}/active_devices", f"{run}/rejects")
+    backfill_active_devices(spark, table_path(tables_dir, "launch_msgs"), f"{run}/active_devices", f"{run}/rejects",
+                            input_partitions(spark))
     return tables.scan_day(spark, f"{run}/active_devices", launches.LAUNCH_TABLE_SCHEMA, "log_date", day).select(
         *launches.LAUNCH_COLUMNS)
 
 
 def orders_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "orders_backfill")
-    backfill_orders(spark, table_path(tables_dir, "binlog_entries"), f"{run}/orders", f"{run}/order_rejects")
+    backfill_orders(spark, table_path(tables_dir, "binlog_entries"), f"{run}/orders", f"{run}/order_rejects",
+                    partitions=input_partitions(spark))
     return read_orders(spark, f"{run}/orders")
 
 
 def sale_detail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "sale_detail")
     build_sale_detail(spark, table_path(tables_dir, "binlog_entries"), table_path(tables_dir, "sku_info"),
-                      f"{run}/sale_detail")
+                      f"{run}/sale_detail", partitions=input_partitions(spark))
     return tables.read_table(spark, f"{run}/sale_detail", sales.SALE_DETAIL_SCHEMA).select(
         *sales.SALE_DETAIL_COLUMNS)
 
 
+def buyer_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = f"{new_run_dir(spark, 'buyer_history')}/buyer_history"
+    build_buyer_history(spark, table_path(tables_dir, "binlog_entries"), table, partitions=input_partitions(spark))
+    return tables.read_table(spark, table, histories.HISTORY_SCHEMA)
+
+
 def daily_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run, skus = new_run_dir(spark, "daily_purchases"), table_path(tables_dir, "sku_info")
-    build_sale_detail(spark, table_path(tables_dir, "binlog_entries"), skus, f"{run}/sale_detail")
+    build_sale_detail(spark, table_path(tables_dir, "binlog_entries"), skus, f"{run}/sale_detail",
+                      partitions=input_partitions(spark))
     build_daily_purchases(spark, f"{run}/sale_detail", skus, f"{run}/purchases")
     return tables.read_table(spark, f"{run}/purchases", sales.PURCHASE_SCHEMA).select(*sales.PURCHASE_COLUMNS)
 

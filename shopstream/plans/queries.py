@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.operators import activity, attribution, changes, launches, reports, revenue, sales, search
+from shopstream.operators import activity, attribution, changes, histories, launches, reports, revenue, sales, search
 from shopstream.plans import inputs
 from shopstream.sources.changelog import DEFAULT_SUBSCRIPTION, subscribe
 
@@ -203,6 +203,22 @@ def order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attribution.order_attribution(orders, inputs.valid_launches(spark, tables_dir, per_message=False))
 
 
+def channel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    orders = inputs.orders(spark, tables_dir, ["id", "user_id", "create_date", "create_time", "total_amount"])
+    return attribution.channel_report(inputs.valid_launches(spark, tables_dir, per_message=False), orders,
+                                      revenue.payments(inputs.change_records(spark, tables_dir)))
+
+
+def order_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return histories.order_backlog(inputs.change_records(spark, tables_dir, ["execute_time"]))
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    records = inputs.change_records(spark, tables_dir)
+    known = changes.latest_orders(changes.parse_orders(records), ["id"]).withColumnRenamed("id", "order_id")
+    return sales.bought_together(sales.order_lines(records).select("order_id", "sku_id").join(known, "order_id", "left_semi"))
+
+
 def payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.payment_reconciliation(inputs.orders(spark, tables_dir, ["id", "create_date", "total_amount"]),
                                           revenue.payments(inputs.change_records(spark, tables_dir)))

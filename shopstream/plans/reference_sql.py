@@ -412,6 +412,60 @@ paid AS (SELECT order_id, count(*) AS payments, sum(amount) AS amount FROM payme
 SELECT coalesce(o.id, p.order_id) AS order_id, o.create_date, CAST(o.total_amount AS DOUBLE) AS order_amount,
        coalesce(p.payments, 0) AS payments, CAST(p.amount AS DOUBLE) AS paid_amount
 FROM orders o FULL JOIN paid p ON p.order_id = o.id""")
+CHANNEL_REPORT = f"""
+WITH active AS ({FIRST_LAUNCH}), sold AS ({ORDER_ATTRIBUTION}), paid AS ({PAYMENT_RECONCILIATION}),
+both_sides AS (
+  SELECT log_date AS day, ch, 1 AS dau, CAST(log_date = min(log_date) OVER (PARTITION BY mid) AS INTEGER) AS fresh,
+         0 AS orders, NULL::DECIMAL(18, 2) AS amount, 0 AS paid FROM active
+  UNION ALL
+  SELECT s.create_date, ch, 0, 0, 1, total_amount, CAST(p.payments > 0 AS INTEGER)
+  FROM sold s JOIN paid p ON p.order_id = s.id
+)
+SELECT day, ch, CAST(sum(dau) AS BIGINT) AS dau, CAST(sum(fresh) AS BIGINT) AS new_devices,
+       CAST(sum(orders) AS BIGINT) AS orders, CAST(sum(amount) AS DOUBLE) AS order_amount,
+       CAST(sum(paid) AS BIGINT) AS paid_orders
+FROM both_sides GROUP BY day, ch"""
+ORDER_BACKLOG = _with(RECORD_CTES + """,
+states AS (
+  SELECT record['id'] AS id, r.seq, pos, record['order_status'] AS order_status,
+         TRY_CAST(record['total_amount'] AS DECIMAL(18, 2)) AS amount,
+         strftime(b.execute_time AT TIME ZONE 'UTC', '%Y-%m-%d') AS day
+  FROM records r JOIN binlog_entries b USING (seq)
+  WHERE r.table_name = 'order_info' AND r.event_type IN ('INSERT', 'UPDATE') AND length(record['id']) > 0
+),
+ends AS (
+  SELECT d.day, s.id, s.order_status, s.amount FROM (SELECT DISTINCT day FROM states) d JOIN states s ON s.day <= d.day
+  QUALIFY row_number() OVER (PARTITION BY d.day, s.id ORDER BY s.seq DESC, s.pos DESC) = 1
+)""", """
+SELECT day, order_status, count(*) AS orders, CAST(sum(amount) AS DOUBLE) AS order_amount
+FROM ends GROUP BY day, order_status""")
+BUYER_HISTORY_JOB = _with(RECORD_CTES + r""",
+profiles AS (
+  SELECT record['id'] AS user_id, r.seq, pos, b.execute_time AS valid_from, record['gender'] AS gender,
+         CASE WHEN regexp_full_match(record['user_level'], '[+-]?[0-9]+') THEN TRY_CAST(record['user_level'] AS INTEGER) END
+           AS user_level,
+         CASE WHEN regexp_full_match(record['birthday'], '\d{4}-\d{2}-\d{2}') THEN TRY_CAST(record['birthday'] AS DATE) END
+           AS birthday
+  FROM records r JOIN binlog_entries b USING (seq)
+  WHERE r.table_name = 'user_info' AND r.event_type IN ('INSERT', 'UPDATE') AND length(record['id']) > 0
+),
+begins AS (
+  SELECT * FROM profiles WINDOW w AS (PARTITION BY user_id ORDER BY seq, pos)
+  QUALIFY lag(seq) OVER w IS NULL OR lag((user_level, birthday, gender)) OVER w IS DISTINCT FROM (user_level, birthday, gender)
+)""", """
+SELECT user_id, CAST(row_number() OVER w AS INTEGER) AS version, user_level, birthday, gender, valid_from,
+       lead(valid_from) OVER w AS valid_to
+FROM begins WINDOW w AS (PARTITION BY user_id ORDER BY seq, pos)""")
+BOUGHT_TOGETHER = _with(SALE_CTES + """,
+held AS (SELECT DISTINCT order_id, sku_id FROM sale_detail WHERE length(sku_id) > 0),
+per_sku AS (SELECT sku_id, count(*) AS sku_orders FROM held GROUP BY sku_id),
+together AS (
+  SELECT a.sku_id, b.sku_id AS other_sku_id, count(*) AS orders
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.sku_id <> b.sku_id GROUP BY ALL
+)""", """
+SELECT sku_id, other_sku_id, orders, sku_orders, 100.0::DOUBLE * orders / sku_orders AS pct,
+       CAST(row_number() OVER (PARTITION BY sku_id ORDER BY orders DESC, other_sku_id) AS INTEGER) AS rank
+FROM together JOIN per_sku USING (sku_id)""")
 SCAN_DOCUMENTS = """
 SELECT 'student' AS collection, '_doc' AS doc_type, doc_id, sex, favo, class_id, CAST(age AS INTEGER) AS age
 FROM student_docs

@@ -1,7 +1,12 @@
-"""Partitioned parquet tables with keyed upserts.
+"""Partitioned parquet tables: appended versions that readers reduce, and keyed upserts.
 
 A table is a folder of parquet files partitioned by one column (a day, or a
-hash bucket of the key).  An upsert keeps one row per key, chosen by an order
+hash bucket of the key).  Tables that streams write all day are append-only:
+``append`` adds a batch's rows as new files, whatever the partition holds,
+and the reader keeps one row per key (``pick_per_key``).  ``compact`` rewrites
+the days that it is given with only those rows, once they are closed.
+
+An upsert instead keeps one row per key in storage, chosen by an order
 over columns (the smallest or the largest), and rewrites only the partitions
 the batch touches:
 
@@ -22,7 +27,8 @@ On a table format with ``MERGE INTO`` the same rule becomes one statement.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,23 +155,54 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: str | Struc
         if len(present) < len(touched):
             cond = cond | part.isNull()
         merged = pick_per_key(existing.where(cond).unionByName(winners), keys, order, largest)
-        staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-        clustered(merged, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-        try:
-            staged = spark.read.schema(st).parquet(staging)
-            overwrite_partitions(spark, staged, path, partition_col)
-            kept = touched_values(staged, partition_col) if partition_col not in keys else touched
-            for value in {*touched} - {*kept}:
-                # every row has moved on: the partition is rewritten without rows
-                (staged.drop(partition_col).limit(0).coalesce(1).write.mode("overwrite")
-                 .parquet(f"{path.rstrip('/')}/{partition_col}={value}"))
-        finally:
-            remove_own_folder(spark, staging)
+        _replace(spark, merged, path, st, partition_col, touched)
         return touched
     finally:
         winners.unpersist()
 
 
+def _replace(spark: SparkSession, rows: DataFrame, path: str, schema: StructType, partition_col: str,
+             values: Sequence) -> None:
+    """Replace the partitions ``values`` by ``rows``, which may read them: the rows are staged first."""
+    with staged(spark, clustered(rows, [partition_col]), path, partition_col) as folder:
+        new = spark.read.schema(schema).parquet(folder)
+        overwrite_partitions(spark, new, path, partition_col)
+        for value in {*values} - {*touched_values(new, partition_col)}:
+            # every row has moved on: the partition is rewritten without rows
+            (new.drop(partition_col).limit(0).coalesce(1).write.mode("overwrite")
+             .parquet(f"{path.rstrip('/')}/{partition_col}={value}"))
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame, path: str, *partition_cols: str) -> Iterator[str]:
+    """Rows written to a folder of their own beside the table at ``path``, which goes afterwards.
+
+    What is expensive to compute and feeds several outputs is computed once, and no executor has to keep it.
+    """
+    folder = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    try:
+        rows.write.partitionBy(*partition_cols).parquet(folder)
+        yield folder
+    finally:
+        remove_own_folder(spark, folder)
+
+
+def append(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Add rows as new files to their partitions; files that are there stay as they are."""
+    clustered(rows, [partition_col]).write.mode("append").partitionBy(partition_col).parquet(path)
+
+
+def compact(spark: SparkSession, path: str, schema: str | StructType, partition_col: str, values: Sequence,
+            winners: Callable[[DataFrame], DataFrame]) -> None:
+    """Rewrite the partitions ``values`` of an append-only table with the rows that ``winners`` keeps of them.
+
+    Readers see the same table before and after.  Meant for days that writers have left.
+    """
+    st = as_struct_type(spark, schema)
+    rows = winners(read_table(spark, path, st).where(F.col(partition_col).isin(list(values))))
+    _replace(spark, rows.select(*st.fieldNames()), path, st, partition_col, values)
+
+
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Deal rows over ``partitions`` tasks before heavy parsing; without a number
     they stay as they are read. Worth asking for when an input is one large row

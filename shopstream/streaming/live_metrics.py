@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstream.operators.changes import REVENUE_COLUMNS
 from shopstream.plans.jobs import read_active_devices, read_orders
 from shopstream.streaming import summary
 from shopstream.streaming.dau import dau_stream_job
@@ -23,10 +24,10 @@ def live_metrics_job(spark: SparkSession, launch_source: str | None, change_log_
         summary.refresh_dau(s, read_active_devices(s, active_table), days, summary_table)
 
     def after_orders(s: SparkSession, days: list) -> None:
-        summary.refresh_revenue(s, read_orders(s, orders_table), days, summary_table)
+        summary.refresh_revenue(s, read_orders(s, orders_table, REVENUE_COLUMNS), days, summary_table)
 
     return [*dau_stream_job(spark, launch_source, active_table, f"{root}/launch_rejects", f"{root}/_checkpoints",
-                            kafka=kafka, trigger=trigger, max_files_per_trigger=max_files_per_trigger,
+                            late=f"{root}/late_launches", kafka=kafka, trigger=trigger, max_files_per_trigger=max_files_per_trigger,
                             after_batch=after_launches),
             *order_stream_job(spark, change_log_source, orders_table, f"{root}/order_rejects",
                               f"{root}/_checkpoints", trigger=trigger,

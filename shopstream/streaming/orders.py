@@ -1,11 +1,14 @@
 """Change log to the order table, continuously.
 
-Each micro-batch flattens the subscribed row changes, types the order inserts
-(the same step as the batch backfill), stores invalid records under the batch
-id (replacing that batch's files, so a retried batch writes them once) and
-upserts valid ones by id, newest ``(seq, pos)`` first.  Nothing is dropped for
-lateness: an order lands under its own creation day however late it comes, and
-the stored table is the only state.
+Each micro-batch flattens the subscribed row changes and types the order inserts
+(the same step as the batch backfill).  Streaming state keeps, for each order id,
+the newest record by ``(seq, pos)`` and the creation days it has had: one row an
+order, for as long as replays can come.  So a micro-batch knows which days hold
+an older version without reading the table.  It appends the new version to its
+day and a mark to the others, which the reader resolves.  Invalid records are
+stored under the batch id (replacing that batch's files, so a retried batch
+writes them once).  Nothing is dropped for lateness: an order lands under its own
+creation day however late it comes.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators import changes
-from shopstream.plans.jobs import read_orders, upsert_orders
+from shopstream.plans.jobs import write_order_versions
 from shopstream.sources import tables
 from shopstream.sources.changelog import DEFAULT_SUBSCRIPTION, read_change_log
 from shopstream.streaming import DEFAULT_TRIGGER
@@ -31,7 +34,7 @@ def order_stream_job(spark: SparkSession, source: str, table: str, rejects: str,
     """Start the order ingestion stream."""
     entries = changes.row_changes(read_change_log(spark, source, pattern, stream=True,
                                                   max_files_per_trigger=max_files_per_trigger))
-    classified = changes.classify_orders(changes.order_inserts(changes.flatten_after_images(entries)))
+    newest = changes.newest_orders(changes.classify_orders(changes.order_inserts(changes.flatten_after_images(entries))))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -39,17 +42,11 @@ def order_stream_job(spark: SparkSession, source: str, table: str, rejects: str,
             bad = batch.where(F.col("reason").isNotNull()).select(
                 "seq", "pos", "id", "create_time", "reason", F.lit(batch_id).alias("batch_id"))
             tables.overwrite_partitions(spark, bad, rejects, "batch_id")
-            touched = upsert_orders(spark, batch.where(F.col("reason").isNull()).drop("reason"), table)
+            touched = write_order_versions(batch.where(F.col("reason").isNull()), table)
         finally:
             batch.unpersist()
         if after_batch is not None:
             after_batch(spark, touched)
 
-    q = (classified.writeStream.outputMode("append")
-         .foreachBatch(store).option("checkpointLocation", f"{checkpoint}/orders")
-         .trigger(**(trigger or DEFAULT_TRIGGER)).start())
-    return [q]
-
-
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_orders(spark, table)
+    return [newest.writeStream.outputMode("update").foreachBatch(store)
+            .option("checkpointLocation", f"{checkpoint}/orders").trigger(**(trigger or DEFAULT_TRIGGER)).start()]

@@ -94,6 +94,16 @@ def test_reject_reasons_in_order(spark):
     assert valid == {11: ok_ts, 12: ok_ts}
 
 
+def test_text_around_an_object_makes_a_message_invalid(spark):
+    good = json.dumps(launch("a", _ms("2024-01-02 09:00:00")))
+    # made-up malformed texts: each holds a whole launch
+    bad = [good + "] junk }", good + '],[{"a":1}', good + " junk", good + "," + good, "[" + good + "]", good + "]",
+           good + ",{}", good + '],{"message_ends_here":true}', good + ',{"message_ends_here":true}', "{" + good + "}"]
+    rows = _msgs(spark, [(i, "2024-01-02 09:00:00", v) for i, v in enumerate([*bad, good, f" {good}\n"])])
+    assert {r.msg_offset for r in launches.parse_launches(rows).collect()} == {len(bad), len(bad) + 1}
+    assert {r.reason for r in launches.launch_rejects(rows).collect()} == {"bad_json"}
+
+
 def test_copies_of_a_message_count_once_and_replays_count(spark):
     ts = _ms("2024-01-02 09:00:00")
     value = launch("a", ts)

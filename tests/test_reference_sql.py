@@ -15,8 +15,8 @@ READ_ONLY = ["parse_launches", "launch_rejects", "first_launch", "dau_by_day", "
              "order_rejects", "user_profiles_latest", "order_current_state", "gmv_by_day", "gmv_hourly",
              "province_sales", "order_replay_audit", "order_attribution", "payment_reconciliation", "sale_detail", "age_band_share", "gender_share",
              "sales_by_name", "scan_documents", "term_filter", "text_match", "relevance_score", "bool_search",
-             "hit_count", "terms_facet", "terms_facet_max", "search_page", "top_terms"]
-STORING = ["active_devices_backfill", "orders_backfill", "sale_detail_job", "daily_purchases_job", "movie_bulk_load"]
+             "channel_report", "order_backlog", "bought_together", "hit_count", "terms_facet", "terms_facet_max", "search_page", "top_terms"]
+STORING = ["active_devices_backfill", "orders_backfill", "sale_detail_job", "daily_purchases_job", "buyer_history_job", "movie_bulk_load"]
 
 
 def _check(spark, name, fn, tables_dir):

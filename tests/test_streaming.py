@@ -10,7 +10,7 @@ from shopstream.plans import jobs
 from shopstream.sources.changelog import CHANGE_LOG_SCHEMA
 from shopstream.streaming import await_all
 from shopstream.streaming.changelog import change_log_stream_job
-from shopstream.streaming.dau import dau_stream_job
+from shopstream.streaming.dau import dau_stream_job, read_late_launches
 from shopstream.streaming.orders import order_stream_job
 
 DRAIN = {"availableNow": True}
@@ -30,7 +30,7 @@ def _land(spark, path, rows):
 
 def _run(spark, work):
     await_all(dau_stream_job(spark, f"{work}/in", f"{work}/active", f"{work}/rejects", f"{work}/cp",
-                             trigger=DRAIN, max_files_per_trigger=1))
+                             late=f"{work}/late", trigger=DRAIN, max_files_per_trigger=1))
 
 
 def _table(spark, work):
@@ -57,6 +57,31 @@ def test_stream_keeps_earliest_launch_and_survives_restart(spark, work_dir):
                                 ("d", "2024-01-02"): "21", ("y", "2024-01-06"): "00"}
     _run(spark, w)
     assert len(_table(spark, w)) == 6
+    # the launch that was set aside reaches the table by a merge of its day alone
+    late = read_late_launches(spark, f"{w}/late")
+    assert [(r.msg_offset, r.mid) for r in late.collect()] == [(8, "e")]
+    assert jobs.merge_late_launches(spark, late, f"{w}/active", f"{w}/corrections") == ["2024-01-02"]
+    assert _table(spark, w)[("e", "2024-01-02")] == "01"
+    assert {tuple(r) for r in jobs.read_corrections(spark, f"{w}/corrections").collect()} == {("2024-01-02", "01", 0, 1)}
+
+
+def test_order_stream_follows_an_order_to_another_day(spark, work_dir):
+    w = work_dir
+
+    def land(*orders):
+        """One file of invented order inserts: seq, id, creation day."""
+        rows = [(seq, dt.datetime(2024, 1, 2), "mall_db", "order_info", "ROWDATA", "INSERT",
+                 [{"after": [{"name": n, "value": v} for n, v in (("id", i), ("create_time", f"{day} 10:00:00"),
+                                                                  ("total_amount", f"{seq}.50"))]}]) for seq, i, day in orders]
+        spark.createDataFrame(rows, CHANGE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{w}/in")
+        await_all(order_stream_job(spark, f"{w}/in", f"{w}/orders", f"{w}/rej", f"{w}/cp", trigger=DRAIN))
+        return {(r.id, r.create_date, float(r.total_amount)) for r in jobs.read_orders(spark, f"{w}/orders").collect()}
+
+    assert land((1, "a", "2024-01-01"), (2, "b", "2024-01-01")) == {("a", "2024-01-01", 1.5), ("b", "2024-01-01", 2.5)}
+    assert land((4, "a", "2024-01-02")) == {("a", "2024-01-02", 4.5), ("b", "2024-01-01", 2.5)}
+    assert land((3, "a", "2024-01-03"), (5, "", "2024-01-03")) == {("a", "2024-01-02", 4.5), ("b", "2024-01-01", 2.5)}
+    assert land((6, "a", "2024-01-01")) == {("a", "2024-01-01", 6.5), ("b", "2024-01-01", 2.5)}
+    assert [r.seq for r in spark.read.parquet(f"{w}/rej").collect()] == [5]
 
 
 def test_stream_table_equals_batch_when_all_on_time(spark, small_dir, work_dir):

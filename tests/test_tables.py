@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
-from shopstream.operators import activity, launches
+from pyspark.sql import functions as F
+
+from shopstream.operators import activity, changes, launches
 from shopstream.plans import jobs, queries
 from shopstream.sources import documents, tables
 
@@ -56,6 +58,70 @@ def test_one_stored_day_is_pruned(spark, small_dir):
     assert day.count() == queries.dau_by_day(spark, small_dir).where("log_date = '2026-03-15'").first().dau
 
 
+def _active(spark, *rows):
+    """Invented first launches: device, day, hour."""
+    data = [(mid, int(h), day, h) for mid, day, h in rows]
+    return spark.createDataFrame(data, "mid string, ts long, log_date string, log_hour string").select(
+        "*", *[F.lit(None).cast("string").alias(c) for c in launches.TEXT_FIELDS])
+
+
+def _hours(spark, path):
+    return {(r.mid, r.log_date): r.log_hour for r in jobs.read_active_devices(spark, path).collect()}
+
+
+def test_active_devices_are_appended_and_compacted(spark, work_dir):
+    path = f"{work_dir}/active"
+    jobs.write_active_devices(spark, _active(spark, ("a", "d1", "09"), ("b", "d1", "10"), ("a", "d2", "05")), path)
+    before = _files(path)
+    batch = _active(spark, ("a", "d1", "08"), ("b", "d1", "11"), ("c", "d1", "12"))
+    expected = {("a", "d1"): "08", ("b", "d1"): "10", ("c", "d1"): "12", ("a", "d2"): "05"}
+    for _ in range(2):
+        assert jobs.write_active_devices(spark, batch, path) == ["d1"]
+        assert _hours(spark, path) == expected
+    assert before.items() <= _files(path).items()
+    other_day = _files(f"{path}/log_date=d2")
+    jobs.compact_active_devices(spark, path, ["d1"])
+    assert _hours(spark, path) == expected
+    assert spark.read.parquet(path).count() == 4
+    assert _files(f"{path}/log_date=d2") == other_day
+
+
+def test_late_launches_correct_the_hours_once(spark, work_dir):
+    path = f"{work_dir}/active"
+    jobs.write_active_devices(spark, _active(spark, ("a", "d1", "09"), ("b", "d1", "09"), ("a", "d2", "05")), path)
+    before = _files(path)
+    late = _active(spark, ("a", "d1", "07"), ("b", "d1", "10"), ("c", "d1", "07"), ("c", "d1", "09"), ("a", "d2", "06"))
+    assert jobs.merge_late_launches(spark, late, path, f"{work_dir}/first") == ["d1"]
+    assert {tuple(r) for r in jobs.read_corrections(spark, f"{work_dir}/first").collect()} == {
+        ("d1", "07", 0, 2), ("d1", "09", 2, 1)}
+    after = _files(path)
+    assert before.items() <= after.items()
+    assert jobs.merge_late_launches(spark, late, path, f"{work_dir}/second") == []
+    assert jobs.read_corrections(spark, f"{work_dir}/second").count() == 0
+    assert _files(path) == after
+
+
+def test_orders_move_between_days(spark, work_dir):
+    path = f"{work_dir}/orders"
+
+    def upsert(*rows):
+        """Invented orders: seq, id, creation day."""
+        parsed = spark.createDataFrame([(seq, 0, i, day) for seq, i, day in rows], "seq long, pos int, id string, create_date string")
+        others = [c for c in changes.ORDER_COLUMNS if c not in ("id", "create_date")]
+        parsed = parsed.select("*", *[F.lit(None).cast("decimal(18,2)" if c == "total_amount" else "string").alias(c) for c in others])
+        days = jobs.upsert_orders(spark, parsed, path)
+        return sorted(days), {(r.id, r.create_date) for r in jobs.read_orders(spark, path).collect()}
+
+    assert upsert((1, "a", "d1"), (2, "b", "d1"), (3, "b", "d2")) == (["d1", "d2"], {("a", "d1"), ("b", "d2")})
+    before = _files(path)
+    assert upsert((5, "a", "d3")) == (["d1", "d3"], {("a", "d3"), ("b", "d2")})
+    assert upsert((5, "a", "d3"), (4, "a", "d1")) == ([], {("a", "d3"), ("b", "d2")})
+    assert before.items() <= _files(path).items()
+    jobs.compact_orders(spark, path, ["d1", "d2", "d3"])
+    assert spark.read.parquet(path).count() == 2
+    assert upsert((6, "a", "d1")) == (["d1", "d3"], {("a", "d1"), ("b", "d2")})
+
+
 def test_movie_writes_replace_whole_bodies(spark, work_dir):
     path = f"{work_dir}/movies"
     body = jobs.MOVIE_BODY
