@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from .words import WORD, small_batches, utf8, word_bounds
@@ -124,12 +125,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    found = _exploded(docs)
-    first = (found.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first"))
-             .where("n > 1").select("hash", F.col("first.doc_id").alias("kept_doc"), F.col("first.at").alias("kept_at")))
-    later = found.join(first, "hash").where("doc_id != kept_doc or at != kept_at")
-    run = F.struct("at", F.when(F.col("kept_doc") == F.col("doc_id"), F.col("kept_at")).alias("own"))
-    gone = later.groupBy("doc_id").agg(F.collect_list(run).alias("at"), F.collect_set("kept_doc").alias("repeats"))
+    place = F.struct("doc_id", "at")
+    # A window sends each run through one shuffle; an aggregation and a join would take two.
+    found = _exploded(docs).withColumn("first", F.min(place).over(W.partitionBy("hash"))).where(place != F.col("first"))
+    run = F.struct("at", F.when(F.col("first.doc_id") == F.col("doc_id"), F.col("first.at")).alias("own"))
+    gone = found.groupBy("doc_id").agg(F.collect_list(run).alias("at"), F.collect_set("first.doc_id").alias("repeats"))
 
     def shorten(text: pa.Array, at: pa.Array) -> pa.Array:
         return pa.array([cut(t, a) if a and t else t for t, a in zip(text.to_pylist(), at.to_pylist(), strict=True)],
