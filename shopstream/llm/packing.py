@@ -14,7 +14,7 @@ import math
 import os
 from array import array
 from collections import defaultdict
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .words import small_batches, stored
 
@@ -49,9 +50,9 @@ class TokenBytes(dict):
 
     MOST = 250_000
 
-    def __init__(self, ranks: dict[bytes, int], special: dict[str, int]) -> None:
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int], content: str) -> None:
         super().__init__()
-        self.special = special
+        self.special, self.content = special, content
         self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def __missing__(self, word: str) -> bytes:
@@ -63,7 +64,16 @@ class TokenBytes(dict):
         return found
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
+        try:
+            ids = self.encoding.encode(text, allowed_special="all")
+        except ValueError:  # its split pattern runs out of stack on hundreds of thousands of blanks in a row
+            ids = self.patient.encode(text, add_special_tokens=False).ids
+        return np.array(ids, dtype="<u4").tobytes()
+
+    @cached_property
+    def patient(self) -> Tokenizer:
+        """Slower encoder of the same vocabulary, for any text."""
+        return Tokenizer.from_str(self.content)
 
     def encode(self, text: str) -> bytes:
         """Ids of a text. A blank before a word always starts a token, so such words are looked up one by one."""
@@ -78,8 +88,8 @@ class TokenBytes(dict):
 
 @lru_cache(maxsize=2)
 def _tokenizer(vocabulary: bytes) -> TokenBytes:
-    ranks, special = json.loads(vocabulary)
-    return TokenBytes({bytes.fromhex(t): i for t, i in ranks.items()}, special)
+    ranks, special, content = json.loads(vocabulary)
+    return TokenBytes({bytes.fromhex(t): i for t, i in ranks.items()}, special, content)
 
 
 def token_pieces(text: Column, tokenizer_file: str, capacity: int = CAPACITY) -> Column:
@@ -89,7 +99,8 @@ def token_pieces(text: Column, tokenizer_file: str, capacity: int = CAPACITY) ->
     pieces but the first are full.
     """
     ranks, special = read_vocabulary(tokenizer_file)
-    vocabulary = json.dumps([{t.hex(): i for t, i in ranks.items()}, special]).encode()
+    with open(tokenizer_file, encoding="utf-8") as file:
+        vocabulary = json.dumps([{t.hex(): i for t, i in ranks.items()}, special, file.read()]).encode()
     end = np.array([END], dtype="<u4").tobytes()
     fields = [("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
 
