@@ -16,8 +16,6 @@ from .words import fold, small_batches, strings
 
 UNKNOWN = "und"
 MAX_GRAM = 5
-#: Languages up to which each has its full number of words and n-grams.
-FULL = 8
 #: Letters of a word. Longer runs, as in scripts without blanks, count as several words.
 LONGEST = 60
 
@@ -84,7 +82,7 @@ class LanguageModel:
     def predict(self, text: str) -> tuple[str, float]:
         """Best language of a text and its share of the evidence."""
         words = _WORDS.findall(text.lower())
-        if not words or not self.languages:
+        if not self.languages or not any(c.isalpha() for word in words for c in word):  # numerals such as ½ are no letters
             return UNKNOWN, 0.0
         total = self._total(words) / math.sqrt(len(words))
         best = int(total.argmax())
@@ -109,8 +107,8 @@ def train(docs: DataFrame, max_docs: int = 4_000, max_words: int = 20_000, max_g
 
     Of each language, about ``max_docs`` documents are read, picked by a hash of their id, or all if there are fewer; so
     rare languages are learned too. The most frequent ``max_words`` words and ``max_grams`` n-grams of each length are
-    kept per language, and fewer of each beyond ``FULL`` languages, to bound the model. Rows without text or language
-    teach nothing; without any rows, every prediction is ``und``.
+    kept per language, however many languages there are. Rows without text or language teach nothing; without any rows,
+    every prediction is ``und``.
     """
     small_batches(docs.sparkSession)
     known = docs.where("lang is not null and text is not null")
@@ -119,8 +117,6 @@ def train(docs: DataFrame, max_docs: int = 4_000, max_words: int = 20_000, max_g
     if large:
         most = F.create_map(*(F.lit(x) for pair in large.items() for x in pair))[F.col("lang")]
         known = known.where(most.isNull() | (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) < most))
-    room = min(1.0, FULL / max(1, len(sizes)))
-    max_words, max_grams = math.ceil(max_words * room), math.ceil(max_grams * room)
     found = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{1,%d}" % LONGEST), F.lit(0))
     lowered = known.select("lang", F.explode(found).alias("unit"))
     words = lowered.groupBy("lang", "unit").agg(F.count("*").alias("n"))
