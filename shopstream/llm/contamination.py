@@ -23,8 +23,8 @@ PART = 100_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Everything in ASCII but digits and letters.
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Low bits of a packed fingerprint: its position, up to 16 million words.
-_PLACES = 24
+#: Low bits of a packed fingerprint: its position, which no text's length exceeds.
+_PLACES = 32
 _MASK = (1 << _PLACES) - 1
 
 
