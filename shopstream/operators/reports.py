@@ -177,18 +177,29 @@ def day_over_day(active: DataFrame, orders: DataFrame) -> DataFrame:
     return out.select("metric", "day", "value", "prev", pct.alias("pct"))
 
 
-def dashboard_refresh(active: DataFrame, orders: DataFrame, day: str) -> DataFrame:
+def hours_with_new_devices(active: DataFrame, first_days: DataFrame) -> DataFrame:
+    """``device_hours`` out of stored tables: new devices come from their recorded first days, as a row per day without
+    an hour.  A filter on the day prunes both tables, so no history is read."""
+    new = first_days.groupBy(F.col("first_day").alias("log_date")).agg(F.count("*").alias("new"))
+    return (dau_hourly(active).withColumn("new", F.lit(0).cast("bigint"))
+            .unionByName(new.select("log_date", F.lit(None).cast("string").alias("log_hour"),
+                                    F.lit(0).cast("bigint").alias("dau"), "new")))
+
+
+def dashboard_refresh(active: DataFrame, orders: DataFrame, day: str, first_days: DataFrame | None = None) -> DataFrame:
     """One refresh for ``day``: a ``total`` panel (JSON array of the three tiles)
     and ``dau`` / ``order_amount`` panels (JSON of yesterday's and today's hourly
     maps).
 
     Hourly device and revenue figures of the day and the day before are stacked
     and folded by one global aggregation, so each table is read once; the
-    order table is filtered to the two days (partition pruning when stored),
-    and the device side needs the whole history for first days.
+    order table is filtered to the two days (partition pruning when stored).
+    The device side needs the whole history to tell new devices, unless
+    ``first_days`` holds each device's first active day.
     """
     yday = F.date_sub(F.to_date(F.lit(day)), 1).cast("string")
-    devices = device_hours(active).where((F.col("log_date") == day) | (F.col("log_date") == yday)).select(
+    hours = device_hours(active) if first_days is None else hours_with_new_devices(active, first_days)
+    devices = hours.where((F.col("log_date") == day) | (F.col("log_date") == yday)).select(
         F.lit("dau").alias("metric"), F.col("log_date").alias("day"), F.col("log_hour").alias("hour"),
         F.col("dau").cast("double").alias("value"), F.col("new").cast("double").alias("new"),
         F.lit(None).cast("decimal(38,2)").alias("amount"))

@@ -1,9 +1,9 @@
 """Document search: exact filters, token match, BM25 scores, facets and pages.
 
 Corpus statistics (document count, mean length and the document frequency of
-each query token) come from one aggregation each and enter the per-document
-expression as scalar subqueries; nothing is collected to the driver, and the
-scored rows never shuffle.
+each query token) come from one scan of the collection and enter the
+per-document expression as one scalar subquery; nothing is collected to the
+driver, and the scored rows never shuffle.
 """
 
 from __future__ import annotations
@@ -41,28 +41,26 @@ def text_match(docs: DataFrame, field: str, text: str) -> DataFrame:
 
 
 def _with_scores(corpus_tokens: DataFrame, scored: DataFrame, doc_tokens: Column, q: Column) -> DataFrame:
-    corpus = corpus_tokens.where(F.size("_t") > 0)
-    stats = corpus.agg(F.count("*").cast("double").alias("n_docs"),
-                       F.avg(F.size("_t")).alias("avgdl"))
-    per_token = (corpus.select(F.explode(F.array_distinct(F.filter("_t", lambda x: F.array_contains(q, x))))
-                               .alias("tok"))
-                 .groupBy("tok").agg(F.count("*").cast("double").alias("n")))
-    df_map = per_token.agg(F.map_from_entries(F.collect_list(F.struct("tok", "n"))).alias("m"))
-    n_docs = stats.select("n_docs").scalar()
-    avgdl = stats.select("avgdl").scalar()
+    # each document once without a token, for the totals, and once for each query token that it holds
+    marks = F.concat(F.array(F.lit(None).cast("string")), F.array_distinct(F.filter("_t", lambda x: F.array_contains(q, x))))
+    counts = (corpus_tokens.where(F.size("_t") > 0).select(F.explode(marks).alias("tok"), F.size("_t").alias("len"))
+              .groupBy("tok").agg(F.count("*").cast("double").alias("n"), F.avg("len").alias("avgdl")))
+    every = F.col("tok").isNull()
+    stats = counts.agg(F.struct(
+        F.max(F.when(every, F.col("n"))).alias("n"), F.max(F.when(every, F.col("avgdl"))).alias("avg"),
+        F.map_from_entries(F.collect_list(F.when(~every, F.struct("tok", "n")))).alias("df")).alias("s"))
     hits = (scored.withColumn("_dt", doc_tokens)
-            .where(F.coalesce(F.arrays_overlap("_dt", q), F.lit(False)))
-            .withColumn("_n", n_docs).withColumn("_avg", avgdl).withColumn("_df", df_map.scalar()))
+            .where(F.coalesce(F.arrays_overlap("_dt", q), F.lit(False))).withColumn("_s", stats.scalar()))
 
     def term(acc: Column, tok: Column) -> Column:
         tf = F.size(F.filter("_dt", lambda y: y == tok)).cast("double")
-        n = F.coalesce(F.element_at("_df", tok), F.lit(0.0))
-        idf = F.log(F.lit(1.0) + (F.col("_n") - n + F.lit(0.5)) / (n + F.lit(0.5)))
-        norm = tf + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.size("_dt") / F.col("_avg"))
+        n = F.coalesce(F.element_at("_s.df", tok), F.lit(0.0))
+        idf = F.log(F.lit(1.0) + (F.col("_s.n") - n + F.lit(0.5)) / (n + F.lit(0.5)))
+        norm = tf + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.size("_dt") / F.col("_s.avg"))
         return acc + idf * tf * F.lit(K1 + 1) / norm
 
     score = F.round(F.aggregate(q, F.lit(0.0), term), SCORE_DECIMALS)
-    return hits.withColumn("score", score).drop("_dt", "_n", "_avg", "_df")
+    return hits.withColumn("score", score).drop("_dt", "_s")
 
 
 def relevance_score(docs: DataFrame, field: str, text: str, within: DataFrame | None = None,

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators import activity, changes, histories, launches, sales
+from shopstream.operators import activity, changes, histories, launches, reports, sales
 from shopstream.plans.inputs import input_partitions
 from shopstream.session import new_run_dir, table_path
 from shopstream.sources import documents, tables
@@ -222,6 +222,12 @@ def load_movies(spark: SparkSession, writes_path: str, collection: str) -> list:
     return documents.bulk_upsert_documents(spark, collection, writes, MOVIE_BODY)
 
 
+def stored_dashboard(spark: SparkSession, active: str, first_days: str, orders: str, day: str) -> DataFrame:
+    """One dashboard refresh out of the stored tables; it reads two days of them and no history."""
+    return reports.dashboard_refresh(read_active_devices(spark, active), read_orders(spark, orders, changes.REVENUE_COLUMNS),
+                                     day, read_first_days(spark, first_days))
+
+
 # query forms -----------------------------------------------------------------
 
 def active_devices_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,6 +261,18 @@ def sale_detail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         *sales.SALE_DETAIL_COLUMNS)
 
 
+# the sale page's request: one day, a product keyword, the first page of five
+SALE_SEARCH = ("2026-03-15", "runner", 0, 5)
+
+
+def sale_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sale page's search over the stored sale-detail table, of which it reads one day."""
+    table = f"{new_run_dir(spark, 'sale_search')}/sale_detail"
+    build_sale_detail(spark, table_path(tables_dir, "binlog_entries"), table_path(tables_dir, "sku_info"), table,
+                      partitions=input_partitions(spark))
+    return sales.sale_search(tables.read_table(spark, table, sales.SALE_DETAIL_SCHEMA), *SALE_SEARCH)
+
+
 def buyer_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = f"{new_run_dir(spark, 'buyer_history')}/buyer_history"
     build_buyer_history(spark, table_path(tables_dir, "binlog_entries"), table, partitions=input_partitions(spark))

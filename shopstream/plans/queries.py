@@ -190,14 +190,6 @@ def sales_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.sales_by_name(inputs.sale_detail(spark, tables_dir))
 
 
-# the sale page's request: one day, a product keyword, the first page of five
-SALE_SEARCH = ("2026-03-15", "runner", 0, 5)
-
-
-def sale_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.sale_search(inputs.sale_detail(spark, tables_dir), *SALE_SEARCH)
-
-
 def order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = inputs.orders(spark, tables_dir, ["id", "user_id", "create_date", "create_time", "total_amount"])
     return attribution.order_attribution(orders, inputs.valid_launches(spark, tables_dir, per_message=False))

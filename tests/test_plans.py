@@ -35,6 +35,10 @@ def test_reports_scan_each_table_once(spark, small_dir):
         assert plan.count("binlog_entries.parquet") == 1, fn.__name__
 
 
+def test_search_scans_the_collection_for_statistics_and_for_hits(spark, small_dir):
+    assert _plan(queries.bool_search(spark, small_dir)).count("student_docs.parquet") == 2
+
+
 def test_day_filter_prunes_stored_partitions(spark, small_dir, work_dir):
     jobs.backfill_orders(spark, f"{small_dir}/binlog_entries.parquet", f"{work_dir}/orders", f"{work_dir}/rej")
     jobs.backfill_active_devices(spark, f"{small_dir}/launch_msgs.parquet", f"{work_dir}/active",

@@ -122,6 +122,24 @@ def test_orders_move_between_days(spark, work_dir):
     assert upsert((6, "a", "d1")) == (["d1", "d3"], {("a", "d1"), ("b", "d2")})
 
 
+def test_dashboard_reads_two_stored_days(spark, small_dir, work_dir):
+    active, orders, firsts = (f"{work_dir}/{t}" for t in ("active", "orders", "first_days"))
+    jobs.backfill_active_devices(spark, f"{small_dir}/launch_msgs.parquet", active, f"{work_dir}/rej")
+    jobs.backfill_orders(spark, f"{small_dir}/binlog_entries.parquet", orders, f"{work_dir}/orej")
+    jobs.record_first_days(spark, jobs.read_active_devices(spark, active), firsts)
+    for day in ("2026-03-15", "1999-01-01"):
+        found = jobs.stored_dashboard(spark, active, firsts, orders, day)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("PartitionFilters: [") == 3 and "PartitionFilters: []" not in plan
+        assert {tuple(r) for r in found.collect()} == {tuple(r) for r in queries.dashboard_refresh(spark, small_dir, day).collect()}
+
+
+def test_backfills_parse_their_input_once(spark, small_dir):
+    msgs = spark.read.parquet(f"{small_dir}/launch_msgs.parquet")
+    plan = launches.first_or_rejected(launches.classify_launches(msgs))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1 and plan.count("launch_msgs.parquet") == 1
+
+
 def test_movie_writes_replace_whole_bodies(spark, work_dir):
     path = f"{work_dir}/movies"
     body = jobs.MOVIE_BODY
