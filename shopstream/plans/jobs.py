@@ -216,10 +216,10 @@ def build_buyer_history(spark: SparkSession, change_log_path: str, table: str, p
     histories.buyer_history(changes.flatten_after_images(entries, ["execute_time"])).write.mode("overwrite").parquet(table)
 
 
-def load_movies(spark: SparkSession, writes_path: str, collection: str) -> list:
+def load_movies(spark: SparkSession, writes_path: str, collection: str) -> None:
     """Apply movie document writes (single and bulk) to the collection."""
     writes = spark.read.parquet(writes_path).select("doc_id", "write_id", "id", "name")
-    return documents.bulk_upsert_documents(spark, collection, writes, MOVIE_BODY)
+    documents.bulk_upsert_documents(spark, collection, writes, MOVIE_BODY)
 
 
 def stored_dashboard(spark: SparkSession, active: str, first_days: str, orders: str, day: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Document collections stored as parquet, keyed by document id.
 
-A collection is partitioned by a hash bucket of ``doc_id``; a bulk write merges
-each document's newest write into the buckets it touches.  A single write is a
-one-row bulk write through the same path.
+A write appends its documents' new bodies and reads nothing, whatever the
+collection's size; the reader keeps each document's newest write.  Rows lie in
+hash buckets of ``doc_id``, so ``compact_collection`` can drop replaced bodies
+bucket by bucket.  A single write is a one-row bulk write.
 """
 
 from __future__ import annotations
@@ -23,27 +24,33 @@ def collection_schema(body: Sequence[tuple[str, str]]) -> str:
 
 
 def bulk_upsert_documents(spark: SparkSession, path: str, writes: DataFrame,
-                          body: Sequence[tuple[str, str]], buckets: int = DEFAULT_BUCKETS) -> list:
+                          body: Sequence[tuple[str, str]], buckets: int = DEFAULT_BUCKETS) -> None:
     """Apply writes ``(doc_id, write_id, *body)`` to the collection at ``path``.
 
     Each document keeps the body of its largest ``write_id``; repeating a batch
-    changes nothing.  Returns the buckets rewritten.
+    changes nothing.
     """
-    names = [n for n, _ in body]
-    newest = latest_writes(writes, names).withColumn("bucket", bucket_of("doc_id", buckets))
-    return tables.upsert(spark, newest, path, collection_schema(body), "bucket",
-                         keys=["doc_id"], order=["write_id"], largest=True)
+    newest = latest_writes(writes, [n for n, _ in body]).withColumn("bucket", bucket_of("doc_id", buckets))
+    tables.append(newest, path, "bucket")
+
+
+def compact_collection(spark: SparkSession, path: str, body: Sequence[tuple[str, str]], buckets: Sequence[int]) -> None:
+    """Drop the bodies that later writes have replaced from some of the buckets."""
+    def newest(rows: DataFrame) -> DataFrame:
+        return tables.pick_per_key(rows, ["doc_id", "bucket"], ["write_id"], largest=True)
+
+    tables.compact(spark, path, collection_schema(body), "bucket", buckets, newest)
 
 
 def upsert_document(spark: SparkSession, path: str, doc_id: str, write_id: int, body: dict,
-                    schema: Sequence[tuple[str, str]], buckets: int = DEFAULT_BUCKETS) -> list:
+                    schema: Sequence[tuple[str, str]], buckets: int = DEFAULT_BUCKETS) -> None:
     """Write one document under an explicit id, replacing its whole body."""
     ddl = ", ".join(["doc_id STRING", "write_id BIGINT", *[f"{n} {t}" for n, t in schema]])
     row = spark.createDataFrame([(doc_id, write_id, *[body.get(n) for n, _ in schema])], ddl)
-    return bulk_upsert_documents(spark, path, row, schema, buckets)
+    bulk_upsert_documents(spark, path, row, schema, buckets)
 
 
 def read_collection(spark: SparkSession, path: str, body: Sequence[tuple[str, str]]) -> DataFrame:
     """Current documents: ``doc_id`` and the body fields."""
-    return tables.read_table(spark, path, collection_schema(body)).select(
-        "doc_id", *[F.col(n) for n, _ in body])
+    names = [n for n, _ in body]
+    return latest_writes(tables.read_table(spark, path, collection_schema(body)), names).select("doc_id", *names)

@@ -147,12 +147,16 @@ def test_movie_writes_replace_whole_bodies(spark, work_dir):
     documents.upsert_document(spark, path, "1005", 1, {"id": "105", "name": "电影一"}, body)
     bulk = spark.createDataFrame([(f"10{n:02d}", n, f"1{n:02d}", f"电影{n}") for n in range(6, 11)],
                                  "doc_id STRING, write_id BIGINT, id STRING, name STRING")
+    before = _files(path)
     documents.bulk_upsert_documents(spark, path, bulk, body)
     documents.bulk_upsert_documents(spark, path, bulk, body)
+    assert before.items() <= _files(path).items()
     assert documents.read_collection(spark, path, body).count() == 6
     documents.upsert_document(spark, path, "1005", 20, {"id": "105"}, body)
     doc = documents.read_collection(spark, path, body).where("doc_id = '1005'").first()
     assert (doc.id, doc.name) == ("105", None)
+    documents.compact_collection(spark, path, body, range(documents.DEFAULT_BUCKETS))
+    assert spark.read.parquet(path).count() == documents.read_collection(spark, path, body).count() == 6
 
 
 def test_backfill_rerun_and_stream_table_agree(spark, small_dir, work_dir):
