@@ -27,8 +27,3 @@ def integer(text: Column | str, type_name: str = "bigint") -> Column:
 def field(record: Column | str, name: str) -> Column:
     """Value of ``name`` in a record map; NULL when the name is missing."""
     return F.try_element_at(_col(record), F.lit(name))
-
-
-def money_to_double(amount: Column | str) -> Column:
-    """An exact decimal sum returned as a double at the very end."""
-    return _col(amount).cast("double")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,24 +57,25 @@ def hourly_active(launches: DataFrame) -> DataFrame:
     return per_hour.groupBy("log_date", "log_hour").agg(F.count("*").alias("devices"))
 
 
-def device_hours(active: DataFrame) -> DataFrame:
+def device_hours(active: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
     """Per day and hour of first launch: devices (``dau``) and, of those, devices
-    on their first recorded day (``new``).
+    on their first recorded day (``new``).  ``sums`` names counts per device-day to add up beside them.
 
     A device's first day comes from a window over its own rows, at most one per
     day, so even the busiest device is a short partition; one pass then feeds
     every daily and hourly device figure.
     """
     first_day = F.min("log_date").over(Window.partitionBy("mid"))
-    flagged = active.select("log_date", "log_hour", (F.col("log_date") == first_day).alias("_new"))
+    flagged = active.select("log_date", "log_hour", (F.col("log_date") == first_day).alias("_new"), *sums)
     return flagged.groupBy("log_date", "log_hour").agg(
-        F.count("*").alias("dau"), F.sum(F.col("_new").cast("int")).cast("bigint").alias("new"))
+        F.count("*").alias("dau"), F.sum(F.col("_new").cast("int")).cast("bigint").alias("new"),
+        *[F.sum(c).cast("bigint").alias(c) for c in sums])
 
 
-def device_days(active: DataFrame) -> DataFrame:
-    """Per active day: ``dau`` and ``new_devices``."""
-    return device_hours(active).groupBy("log_date").agg(
-        F.sum("dau").cast("bigint").alias("dau"), F.sum("new").cast("bigint").alias("new_devices"))
+def device_days(active: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
+    """Per active day: ``dau`` and ``new_devices``, and the sums of ``device_hours``."""
+    return device_hours(active, sums).groupBy("log_date").agg(
+        *[F.sum(c).cast("bigint").alias(name) for c, name in (("dau", "dau"), ("new", "new_devices"), *zip(sums, sums, strict=True))])
 
 
 def new_devices(active: DataFrame) -> DataFrame:

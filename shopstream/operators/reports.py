@@ -127,11 +127,9 @@ def metrics_history(active_with_launches: DataFrame, orders: DataFrame) -> DataF
     ``launches`` (see ``launches.first_hours_with_counts``), so the launch log
     is parsed once for both figures.
     """
-    devices = device_days(active_with_launches).withColumnRenamed("log_date", "day")
-    counts = (active_with_launches.groupBy(F.col("log_date").alias("day"))
-              .agg(F.sum("launches").cast("bigint").alias("launches")))
+    devices = device_days(active_with_launches, ["launches"]).withColumnRenamed("log_date", "day")
     revenue = gmv_by_day(orders).withColumnRenamed("create_date", "day")
-    out = devices.join(counts, "day").join(revenue, "day", "full")
+    out = devices.join(revenue, "day", "full")
 
     def zero(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)

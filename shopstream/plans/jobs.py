@@ -20,7 +20,6 @@ from shopstream.session import new_run_dir, table_path
 from shopstream.sources import documents, tables
 from shopstream.sources.changelog import DEFAULT_SUBSCRIPTION, subscribe
 
-LAUNCH_REJECT_SCHEMA = "msg_offset BIGINT, value STRING, reason STRING, arrival_date STRING"
 FIRST_DAY_SCHEMA = "mid STRING, first_day STRING"
 CORRECTION_SCHEMA = "log_hour STRING, dau_before BIGINT, dau_after BIGINT, log_date STRING"
 MOVIE_BODY = [("id", "STRING"), ("name", "STRING")]

@@ -29,7 +29,8 @@ def test_json_is_parsed_once_per_message(spark, small_dir):
 
 
 def test_reports_scan_each_table_once(spark, small_dir):
-    for fn in (queries.hourly_comparison, queries.kpi_summary, queries.day_over_day, queries.dashboard_refresh):
+    for fn in (queries.hourly_comparison, queries.kpi_summary, queries.day_over_day, queries.dashboard_refresh,
+               queries.metrics_history):
         plan = _plan(fn(spark, small_dir))
         assert plan.count("launch_msgs.parquet") == 1, fn.__name__
         assert plan.count("binlog_entries.parquet") == 1, fn.__name__
