@@ -4,7 +4,7 @@ sale-detail table and the movie collection.
 Each job has a form taking explicit paths, for scheduling, and a query form
 taking ``(spark, tables_dir)`` that writes under a fresh folder in the shared
 checkpoint folder and returns the stored table.  Reruns give the same table:
-stored rows merge by key, and only the partitions written are replaced.
+readers keep one row per key, or the partitions written are replaced.
 """
 
 from __future__ import annotations
