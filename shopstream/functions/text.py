@@ -26,30 +26,32 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(TOKEN_PATTERN), 0)
 
 
-def dictionary_pattern(words: DataFrame, word_col: str = "word") -> Column:
-    """Scalar column holding the dictionary tokenizer's pattern.
+def dictionary_pattern(words: Column) -> Column:
+    """Pattern of the dictionary tokenizer for a text in which just these lower-cased ``words`` of the list occur.
 
-    The distinct lower-cased words, longest first, are quoted and tried before a
-    Han character; a letter run may not cross the start of a word.  The pattern
-    is assembled by Spark from the word table, never on the driver.
+    The words, longest first, are quoted and tried before a Han character; a letter run may not cross the start of a
+    word.  Words that do not occur in a text cannot change its tokens, so a pattern stays short however long the list.
     """
-    quoted = F.concat(F.lit(r"\Q"), F.replace("w", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-    ordered = F.array_sort(
-        F.collect_set(quoted),
-        lambda a, b: F.when(F.length(a) > F.length(b), -1)
-        .when(F.length(a) < F.length(b), 1)
-        .when(a < b, -1).when(a > b, 1).otherwise(0))
-    alternation = F.concat_ws("|", ordered)
-    pattern = (words.select(F.lower(F.col(word_col)).alias("w"))
-               .where(F.col("w").isNotNull() & (F.length("w") > 0))
-               .agg(F.when(F.count("*") > 0,
-                           F.concat(F.lit("(?:"), alternation, F.lit(")|"), F.lit(HAN),
-                                    F.lit("|(?:(?!(?:"), alternation, F.lit("))"),
-                                    F.lit(WORD_CHAR), F.lit(")+")))
-                    .otherwise(F.lit(TOKEN_PATTERN)).alias("pattern")))
-    return pattern.scalar()
-
-
-def dictionary_tokens(text: Column | str, pattern: Column) -> Column:
-    """Tokens of a text under a dictionary pattern from ``dictionary_pattern``."""
-    return F.regexp_extract_all(F.lower(_col(text)), pattern, 0)
+    quoted = F.transform(words, lambda w: F.concat(F.lit(r"\Q"), F.replace(w, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
+    ordered = F.array_sort(quoted, lambda a, b: F.length(b) - F.length(a))
+    any_word = F.concat_ws("|", ordered)
+    return F.when(F.size(words) > 0, F.concat(
+        F.lit("(?:"), any_word, F.lit(f")|{HAN}|(?:(?!(?:"), any_word, F.lit(f")){WORD_CHAR})+"))).otherwise(TOKEN_PATTERN)
+
+
+def dictionary_tokens(texts: DataFrame, words: DataFrame, word_col: str = "word") -> DataFrame:
+    """Distinct non-null texts of the column ``text`` with their ``tokens`` under a word list of any length.
+
+    Each place of a text is looked up in the list once for every length that its words have, by a join that Spark
+    plans by the size of the list.
+    """
+    listed = words.select(F.lower(word_col).alias("word")).where(F.length("word") > 0).distinct()
+    lengths = listed.agg(F.collect_set(F.length("word"))).scalar()
+    texts = texts.select("text").where(F.col("text").isNotNull()).distinct()
+    low = F.lower("text")
+    places = (texts.where(F.length("text") > 0).select("text", F.explode(F.sequence(F.lit(1), F.length(low))).alias("at"))
+              .select("text", "at", F.explode(lengths).alias("n")).where(F.col("at") + F.col("n") <= F.length(low) + 1))
+    found = (places.select("text", F.substring(low, F.col("at"), F.col("n")).alias("word")).join(listed, "word")
+             .groupBy("text").agg(F.collect_set("word").alias("words")))
+    pattern = dictionary_pattern(F.coalesce("words", F.array().cast("array<string>")))
+    return texts.join(found, "text", "left").select("text", F.regexp_extract_all(low, pattern, F.lit(0)).alias("tokens"))

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions.text import dictionary_pattern, dictionary_tokens, tokens
+from shopstream.functions.text import dictionary_tokens, tokens
 
 K1 = 1.2
 B = 0.75
@@ -125,10 +125,14 @@ def top_terms(buckets: DataFrame, size: int = 10) -> DataFrame:
 
 
 def dictionary_match(docs: DataFrame, words: DataFrame, field: str, text: str) -> DataFrame:
-    """Token match where listed words stay whole tokens, longest first."""
-    pattern = dictionary_pattern(words)
-    q = dictionary_tokens(F.lit(text), pattern)
-    return docs.where(F.coalesce(F.arrays_overlap(dictionary_tokens(field, pattern), q), F.lit(False)))
+    """Token match where listed words stay whole tokens, longest first.
+
+    Equal texts are split once.  The query's tokens are few and enter as a scalar.
+    """
+    query = docs.sparkSession.range(1).select(F.lit(text).alias("text"))
+    wanted = dictionary_tokens(query, words).select("tokens").scalar()
+    matching = dictionary_tokens(docs.select(F.col(field).alias("text")), words).where(F.arrays_overlap("tokens", wanted))
+    return docs.join(matching.select(F.col("text").alias("_text")), F.col(field) == F.col("_text"), "left_semi")
 
 
 def search_response(hits: DataFrame, facet_field: str, metric: str, offset: int = 0, size: int = 2,

@@ -35,8 +35,8 @@ def _append(rows: DataFrame, path: str, day: str) -> list:
     return days
 
 
-def _append_batch(rows: DataFrame, path: str, day: str) -> list:
-    """``_append`` for a micro-batch, which is computed once and held meanwhile."""
+def append_batch(rows: DataFrame, path: str, day: str) -> list:
+    """Append a micro-batch, which is computed once and held meanwhile, by the column ``day``; returns the days."""
     rows = rows.persist()
     try:
         return _append(rows, path, day)
@@ -49,7 +49,7 @@ def write_active_devices(spark: SparkSession, first_launches: DataFrame, path: s
     ``log_date``).  Of a device-day's rows the reader keeps the earliest, so
     stored files stay as they are and a repeated batch changes nothing.
     Returns touched days."""
-    return _append_batch(first_launches.select(*launches.LAUNCH_COLUMNS), path, "log_date")
+    return append_batch(first_launches.select(*launches.LAUNCH_COLUMNS), path, "log_date")
 
 
 def read_active_devices(spark: SparkSession, path: str) -> DataFrame:
@@ -107,7 +107,7 @@ def read_first_days(spark: SparkSession, path: str) -> DataFrame:
 def write_order_versions(newest: DataFrame, path: str) -> list:
     """Append new versions of orders, with the ``days`` that they have been stored under, to the order table
     (partitioned by ``create_date``).  Returns touched days."""
-    return _append_batch(changes.order_log_rows(newest), path, "create_date")
+    return append_batch(changes.order_log_rows(newest), path, "create_date")
 
 
 def _newer_than_stored(spark: SparkSession, newest: DataFrame, path: str) -> DataFrame:

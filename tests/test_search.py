@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shopstream.functions.text import tokens
+from shopstream.functions.text import dictionary_tokens, tokens
 from shopstream.operators import search
 
 DOCS_SCHEMA = "doc_id STRING, sex STRING, favo STRING, class_id STRING, age INT"
@@ -83,3 +83,29 @@ def test_dictionary_stops_letter_runs_at_a_word(spark):
     got = sorted(r.doc_id for r in search.dictionary_match(docs, words, "favo", "ball").collect())
     assert got == ["1", "2"]
     assert search.dictionary_match(docs, words, "favo", "foot").select(F.col("doc_id")).collect()[0].doc_id == "1"
+
+
+def test_long_word_lists_split_texts_like_a_plain_scan(spark):
+    """100,000 listed words, quoted marks and characters beyond 16 bits, against a scan in plain Python."""
+    listed = {"foot", "football", "a\\e.b", "😀球", "足球", "ball", "x+"} | {f"w{i:05d}" for i in range(100_000)}
+    texts = ["Football w00042w123", "A\\E.B xa\\e.b", "😀球足球球 x+x", "", "...", "footbal ball", None, "w0004 w00042"]
+
+    def plain(text):
+        out, at, text = [], 0, text.lower()
+        while at < len(text):
+            best = max((text[at : at + n] for n in range(1, 9) if text[at : at + n] in listed), key=len, default="")
+            if not best and text[at].isalnum():
+                end = at + 1
+                while (not "一" <= text[at] <= "鿿" and end < len(text) and text[end].isalnum() and not "一" <= text[end] <= "鿿"
+                       and not any(text[end : end + n] in listed for n in range(1, 9))):
+                    end += 1
+                best = text[at:end]
+            out += [best] if best else []
+            at += len(best) or 1
+        return out
+
+    words = spark.createDataFrame([(w.upper(),) for w in listed] + [(None,), ("",)], "word STRING")
+    found = dictionary_tokens(spark.createDataFrame([(t,) for t in texts], "text STRING"), words).collect()
+    assert {r.text: r.tokens for r in found} == {t: plain(t) for t in texts if t is not None}
+    empty = dictionary_tokens(spark.createDataFrame([("ab 足球",)], "text STRING"), words.limit(0)).first()
+    assert empty.tokens == ["ab", "足", "球"]

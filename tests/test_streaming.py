@@ -9,6 +9,7 @@ from shopstream.operators import changes, launches
 from shopstream.plans import jobs
 from shopstream.sources.changelog import CHANGE_LOG_SCHEMA
 from shopstream.streaming import await_all
+from shopstream.streaming.account_alerts import account_alert_stream_job, compact_account_alerts, read_account_alerts
 from shopstream.streaming.changelog import change_log_stream_job
 from shopstream.streaming.dau import dau_stream_job, read_late_launches
 from shopstream.streaming.orders import order_stream_job
@@ -120,3 +121,29 @@ def test_order_and_change_log_streams_match_batch(spark, small_dir, work_dir):
         changes.row_changes(spark.read.parquet(f"{small_dir}/binlog_entries.parquet")
                             .where(r"schema_name = 'mall_db'")), changes.route_table(spark)))
     assert sent.count() == expected.count()
+
+
+def test_account_alerts_name_the_accounts_of_each_window(spark, work_dir):
+    """Invented launches of shared devices, in three runs: the last brings copies and a launch two hours late."""
+    w = work_dir
+
+    def land(*rows):
+        data = [(0, 0, dt.datetime.fromisoformat(f"2024-01-02 {arrival}"),
+                 json.dumps({"mid": mid, "uid": uid, "ts": _ms(f"2024-01-02 {at}")})) for arrival, mid, uid, at in rows]
+        spark.createDataFrame(data, TOPIC).write.mode("append").parquet(f"{w}/in")
+        await_all(account_alert_stream_job(spark, f"{w}/in", f"{w}/alerts", f"{w}/cp", trigger=DRAIN))
+        return {(r.mid, r.ts - _ms("2024-01-02"), *r.uids) for r in read_account_alerts(spark, f"{w}/alerts").collect()}
+
+    minute = 60_000
+    first = {("a", 604 * minute, "1", "2")}
+    assert land(("10:00:00", "a", "1", "10:00:00"), ("10:04:00", "a", "2", "10:04:00"), ("10:04:00", "b", "2", "10:04:00"),
+                ("10:04:00", "b", "", "10:04:00"), ("10:04:00", "b", None, "10:04:00")) == first
+    # a launch five minutes old has left the window; equal times share one
+    second = first | {("a", 609 * minute, "3", "4")}
+    assert land(("10:09:00", "a", "3", "10:09:00"), ("10:09:00", "a", "4", "10:09:00")) == second
+    third = {("a", 604 * minute, "0", "1", "2"), ("a", 603 * minute, "0", "1"), ("a", 609 * minute, "3", "4")}
+    late = ("12:00:00", "a", "0", "10:03:00")
+    assert land(late, late, ("12:00:00", "a", "2", "10:04:00")) == third
+    compact_account_alerts(spark, f"{w}/alerts", ["2024-01-02"])
+    assert spark.read.parquet(f"{w}/alerts").count() == 3
+    assert read_account_alerts(spark, f"{w}/alerts", accounts=3).count() == 1
