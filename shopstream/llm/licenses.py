@@ -43,6 +43,15 @@ TEMPLATES = (
      "materials provided with the distribution [[[[3]] neither the name of {12} nor the names of its contributors may "
      "be used to endorse or promote products derived from this software without specific prior written permission]] "
      + _BSD_END),
+    ("apache-2.0", 1.0, "subject to the terms and conditions of this license each contributor hereby grants to you a "
+     "perpetual worldwide non exclusive no charge royalty free irrevocable copyright license to reproduce prepare "
+     "derivative works of publicly display publicly perform sublicense and distribute the work and such derivative works "
+     "in source or object form"),
+    ("bsl-1.0", 1.0, "permission is hereby granted free of charge to any person or organization obtaining a copy of the "
+     "software and accompanying documentation covered by this license the software to use reproduce display distribute "
+     "execute and transmit the software and to prepare derivative works of the software"),
+    ("unlicense", 1.0, "this is free and unencumbered software released into the public domain"),
+    ("bsl-1.0", 0.9, "under the [[terms of the]] boost software license version 1 0"),
     ("apache-2.0", 0.9, "licensed under the apache license version 2 0 [[the license]]"),
     ("mit", 0.8, "[[released]] [[licensed]] under the [[terms of the]] mit license"),
     ("bsd", 0.8, "[[released]] [[licensed]] under the [[terms of the]] [[2 clause]] [[3 clause]] [[new]] bsd license"),
@@ -52,10 +61,16 @@ TEMPLATES = (
     ("mpl-2.0", 0.9, "subject to the terms of the mozilla public license v 2 0"),
     ("cc-by-nc", 0.8, "licensed under [[a]] [[the]] cc by nc [[sa]] [[nd]] [[4 0]]"),
     ("cc-by", 0.8, "licensed under [[a]] [[the]] cc by [[sa]] [[nd]] 4 0"),
+    ("cc-by", 0.8, "creative commons attribution [[sharealike]] [[share alike]] [[noderivatives]] [[noderivs]] 4 0"),
+    ("cc-by", 0.8, "creative commons attribution [[sharealike]] [[share alike]] [[noderivatives]] [[noderivs]] 3 0"),
+    ("cc-by-nc", 0.8, "creative commons attribution noncommercial [[sharealike]] [[share alike]] [[noderivatives]] "
+     "[[noderivs]]"),
+    ("cc-by-nc", 0.8, "creative commons attribution non commercial [[sharealike]] [[share alike]] [[noderivatives]] "
+     "[[noderivs]]"),
     ("spdx", 0.8, "spdx license identifier {1}"),
 )
 #: Every template has one of these in its mandatory wording.
-_TRIGGERS = (b"licen", b"permission", b"redistribution")
+_TRIGGERS = (b"licen", b"permission", b"redistribution", b"unencumbered", b"attribution")
 
 
 class TokenAutomaton:

@@ -25,7 +25,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _LONG = re.compile(r"[A-Za-z0-9+/=_.-]{24,}")
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{32,}={0,2}")
-_SIGNED = re.compile(r"([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{4,})\.([A-Za-z0-9_-]*)")
+#: Three parts of a dotted text; every part is tried as the first.
+_SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(?=(([A-Za-z0-9_-]{8,}+)\.[A-Za-z0-9_-]{4,}+\.[A-Za-z0-9_-]*+))")
 _PEM = re.compile(r"-----BEGIN ((?:[A-Z0-9]+ ){0,3}PRIVATE KEY)-----((?:[^-]|-(?!----))*)-----END \1-----")
 #: Line breaks as string literals write them, and what else stands around the lines of a key there.
 _ESCAPED_BREAK = re.compile(r"\\+[rn]")
@@ -46,37 +47,60 @@ def decode(text: str) -> bytes:
         return b""
 
 
+def member(data: bytes, at: int) -> tuple[int, int]:
+    """Where the content of the DER member at a position starts and ends; (-1, -1) without a whole length."""
+    if at + 2 > len(data):
+        return -1, -1
+    size, start = data[at + 1], at + 2
+    if size & 0x80:
+        n = size & 0x7F
+        if not 0 < n <= 4 or start + n > len(data):
+            return -1, -1
+        size, start = int.from_bytes(data[start : start + n], "big"), start + n
+    return start, start + size
+
+
 def nested_lengths_hold(data: bytes) -> bool:
     """Whether data is one DER sequence whose members fill it exactly and start with an integer or a sequence."""
-    def member(at: int) -> tuple[int, int]:
-        if at + 2 > len(data):
-            return -1, -1
-        size, start = data[at + 1], at + 2
-        if size & 0x80:
-            n = size & 0x7F
-            if not 0 < n <= 4 or start + n > len(data):
-                return -1, -1
-            size, start = int.from_bytes(data[start : start + n], "big"), start + n
-        return start, start + size
-
-    if len(data) < 16 or data[0] != 0x30:
-        return False
-    at, end = member(0)
-    if end != len(data) or data[at] not in (0x02, 0x30):
+    at, end = member(data, 0)
+    if at < 0 or end != len(data) or data[at : at + 1] not in (b"\x02", b"\x30"):
         return False
     members = 0
     while 0 <= at < end:
-        _, at = member(at)
+        _, at = member(data, at)
         members += 1
     return at == end and members >= 2
 
 
+def begins_key(head: bytes, size: int) -> bool:
+    """Whether the first bytes of ``size`` bytes are those of a DER key or an SSH key, whose fields are each preceded by
+    their length."""
+    if size < 16:
+        return False
+    named = int.from_bytes(head[:4], "big")
+    return (head.startswith(b"openssh-k") or head[:1] == b"\x30" and member(head, 0)[1] == size
+            or 7 <= named <= 40 and named + 8 < size and head[4:].startswith((b"ssh-", b"ecdsa-")))
+
+
 def is_key(data: bytes) -> bool:
-    """Whether decoded bytes are a DER key or an SSH key, whose fields are each preceded by their length."""
-    if data.startswith(b"openssh-key-v1\0") or nested_lengths_hold(data):
-        return True
-    size = int.from_bytes(data[:4], "big")
-    return 7 <= size <= 40 and data[4 : 4 + size].startswith((b"ssh-", b"ecdsa-")) and len(data) > 8 + size
+    """Whether decoded bytes are a DER key or an SSH key."""
+    return begins_key(data[:18], len(data)) and (data[:1] != b"\x30" or nested_lengths_hold(data))
+
+
+def encoded_keys(text: str, a: int, b: int) -> Iterator[tuple[int, int]]:
+    """Encoded keys in a part of a text. A slash is a digit of base64 but also ends a folder's name, so a key may start
+    after any; the length in its first bytes tells where, so the rest is not decoded again for each slash."""
+    for m in _ENCODED.finditer(text, a, b):
+        start, end = m.span()
+        size = len(m[0].rstrip("="))
+        found = is_key(decode(m[0]))
+        while not found and (slash := text.find("/", start, end - 24)) >= 0:
+            size -= slash + 1 - start
+            start = slash + 1
+            head = decode(text[start : start + 24])
+            found = (begins_key(head, size * 3 // 4) or begins_key(head, size // 2)) and is_key(decode(text[start:end]))
+        if found:
+            yield start, end
 
 
 def is_private_key(body: str) -> bool:
@@ -111,8 +135,8 @@ def spans(text: str) -> Iterator[tuple[int, int, int]]:
         a, b = run.span()
         yield from ((m.start(), 2, m.end()) for m in _HEX.finditer(text, a, b))
         if "." in run[0]:
-            yield from ((m.start(), 3, m.end()) for m in _SIGNED.finditer(text, a, b) if is_signed_header(m[1]))
-        yield from ((m.start(), 5, m.end()) for m in _ENCODED.finditer(text, a, b) if is_key(decode(m[0])))
+            yield from ((m.start(), 3, m.end(1)) for m in _SIGNED.finditer(text, a, b) if is_signed_header(m[2]))
+        yield from ((start, 5, end) for start, end in encoded_keys(text, a, b))
 
 
 SPANS = "array<struct<start:long,kind:int,end:long>>"
