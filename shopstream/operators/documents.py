@@ -16,7 +16,7 @@ def latest_writes(writes: DataFrame, body: list[str], key: str = "doc_id", order
     return pick_per_key(writes.select(key, order, *body), [key], [order], largest=True)
 
 
-def bucket_of(key: str, buckets: int) -> F.Column:
+def bucket_of(key: F.Column | str, buckets: int) -> F.Column:
     """Hash bucket of a document id; the collection is partitioned by it so an
     upsert rewrites only the buckets its documents fall in."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from shopstream.operators import changes, launches
+from shopstream.operators.documents import bucket_of
 from shopstream.plans import jobs
 from shopstream.sources.changelog import CHANGE_LOG_SCHEMA
-from shopstream.streaming import await_all
+from shopstream.streaming import await_all, sale_detail
 from shopstream.streaming.account_alerts import account_alert_stream_job, compact_account_alerts, read_account_alerts
 from shopstream.streaming.changelog import change_log_stream_job
 from shopstream.streaming.dau import dau_stream_job, read_late_launches
@@ -147,3 +151,32 @@ def test_account_alerts_name_the_accounts_of_each_window(spark, work_dir):
     compact_account_alerts(spark, f"{w}/alerts", ["2024-01-02"])
     assert spark.read.parquet(f"{w}/alerts").count() == 3
     assert read_account_alerts(spark, f"{w}/alerts", accounts=3).count() == 1
+
+
+def test_a_changed_profile_updates_its_orders_from_their_buckets_alone(spark, work_dir):
+    """Invented orders of two buyers. Before the profile changes, the buckets of other orders are made unreadable."""
+    w = work_dir
+    skus = spark.createDataFrame([(1, 7)], "sku_id INT, tm_id INT")
+
+    def apply(version, *entries):
+        rows = [(version * 10 + i, dt.datetime(2024, 1, 2), "mall_db", table, "ROWDATA", event,
+                 [{"after": [{"name": n, "value": v} for n, v in values.items()]}])
+                for i, (table, event, values) in enumerate(entries)]
+        records = changes.flatten_after_images(spark.createDataFrame(rows, CHANGE_LOG_SCHEMA))
+        sale_detail.refresh_sale_detail(spark, records, w, skus, version)
+        return {(r.order_detail_id, r.user_id, r.user_gender) for r in sale_detail.read_sale_detail(spark, w).collect()}
+
+    def order(i, buyer):
+        line = {"id": f"line{i}", "order_id": i, "sku_id": "1", "order_price": "2.00", "sku_num": "1"}
+        return [("order_info", "INSERT", {"id": i, "user_id": buyer, "create_time": "2024-01-02 10:00:00"}),
+                ("order_detail", "INSERT", line)]
+
+    buyer = ("user_info", "INSERT", {"id": "u", "gender": "M"})
+    others = {(f"line{i}", "v", None) for i in range(20)}
+    assert apply(0, buyer, *order("a", "u"), *(e for i in range(20) for e in order(str(i), "v"))) == {("linea", "u", "M"), *others}
+    own = spark.range(1).select(bucket_of(F.lit("a"), sale_detail.BUCKETS)).first()[0]
+    folders = [f for name in ("orders", "lines") for f in Path(w, name).glob("bucket=*") if f.name != f"bucket={own}"]
+    assert folders
+    for file in (f for folder in folders for f in folder.glob("*.parquet")):
+        file.write_bytes(b"not a table")
+    assert apply(1, ("user_info", "UPDATE", {"id": "u", "gender": "F"})) == {("linea", "u", "F"), *others}
