@@ -132,12 +132,11 @@ def _calibrate(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tu
     return max(float(theta[0]), 0.1), float(theta[1])
 
 
-def train(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, max_features: int = 4_000,
-          k: int = 15) -> ExampleIndex:
+def train(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, k: int = 15) -> ExampleIndex:
     """Index of labelled examples: ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1).
 
     At most ``max_examples`` labels are used, picked by a hash of the id, half of them toxic if there are enough; of
-    texts that are near copies, one counts. Votes and calibration weight each class by its share of all labels over its
+    texts that are near copies, the one with the smallest id counts. Votes and calibration weight each class by its share of all labels over its
     share of the picked ones. Rows with a null id, text or label teach nothing. Without toxic examples, every score is 0.
     """
     small_batches(docs.sparkSession)
@@ -148,14 +147,15 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, max_fe
               .unionByName(usable.where("toxic != 1").orderBy(*order).limit(max_examples // 2)))
     found = docs.where("text is not null").join(F.broadcast(picked), "doc_id").select(
         "doc_id", (F.col("toxic") == 1).alias("toxic"), _word_set(F.col("text")).alias("found"))
-    rows = stored(found.select("doc_id", "toxic", "found.*").dropDuplicates(["signature"]))
+    first = F.min(F.struct("doc_id", "toxic", "found.units")).alias("first")
+    rows = stored(found.groupBy("found.signature").agg(first).select("first.*"))
     sizes = {r.toxic: r.n for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
     use = (rows.select("toxic", F.explode("units").alias("unit")).groupBy("unit")
            .agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good"))
            .where((F.col("bad") * (clean + 1) >= 4 * (F.col("good") + 1) * max(toxic, 1))
                   & (_surprise("bad", "good", toxic / max(toxic + clean, 1)) >= MIN_SURPRISE))
-           .orderBy(F.desc(F.col("bad") / (F.col("good") + 1)), "unit").limit(max_features).collect())
+           .orderBy(F.desc(F.col("bad") / (F.col("good") + 1)), "unit").collect())
     idf = np.array([math.log((toxic + clean + 1) / (r.bad + r.good + 1)) + 1 for r in use])
     index = ExampleIndex({r.unit: i for i, r in enumerate(use)}, idf, np.zeros(0), np.zeros(0), k,
                          _shares(np.array(totals), max_examples // 2))
@@ -197,7 +197,7 @@ def _word_set(text: Column) -> Column:
         for value in strings(column):
             words = LETTERS.findall(value.lower())
             runs = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))]
-            out.append({"signature": min(runs, key=_mixed), "units": list({u for w in set(words) for u in units(w)})})
+            out.append({"signature": min(runs, key=_mixed), "units": sorted({u for w in set(words) for u in units(w)})})
         return pa.array(out, pa.struct([("signature", pa.string()), ("units", pa.list_(pa.string()))]))
 
     collect.__annotations__ = {"column": pa.Array, "return": pa.Array}
