@@ -56,29 +56,29 @@ def classify_launches(msgs: DataFrame) -> DataFrame:
     """
     found = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit(_MARK)), f"ARRAY<STRUCT<{LAUNCH_JSON_SCHEMA}, {_LAST} BOOLEAN>>",
                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    # The parsed struct comes out of a one-element generator: filters on the
-    # checks below then stay above it instead of being pushed down with the
-    # JSON parse copied into every predicate, so each message is parsed once.
+    # The parsed struct and the checked fields each come out of a one-element
+    # generator: filters on the checks stay above it instead of being pushed down
+    # with the JSON parse and the checks copied into every predicate, so each
+    # message is parsed and checked once.
     parsed = msgs.select("*", F.explode(F.array(found)).alias("_found")).select(
         "*", F.when((F.size("_found") == 2) & F.get("_found", F.lit(1))[_LAST] & F.col("value").rlike(_OBJECT),
                     F.get("_found", F.lit(0))).alias("_j"))
-    mid_type = F.schema_of_variant(F.col("_j.mid"))
-    ts_type = F.schema_of_variant(F.col("_j.ts"))
-    ts_text = F.try_variant_get(F.col("_j.ts"), "$", "string")
-    ts_num = ts_text.try_cast("decimal(38,0)")
+    typed = parsed.select(
+        "*", F.when(F.schema_of_variant(F.col("_j.mid")) == "STRING", F.try_variant_get(F.col("_j.mid"), "$", "string")).alias("_mid"),
+        F.schema_of_variant(F.col("_j.ts")).alias("_ts_type"), F.try_variant_get(F.col("_j.ts"), "$", "string").alias("_ts_text"))
+    typed = typed.withColumn("_ts", F.col("_ts_text").try_cast("decimal(38,0)"))
+    ts_num = F.col("_ts")
     limit_ms = (F.unix_millis(F.col("msg_time").cast("timestamp")) + F.lit(FUTURE_SLACK_MS))
-    mid = F.try_variant_get(F.col("_j.mid"), "$", "string")
     reason = (F.when(F.col("value").isNull() | F.col("_j").isNull(), F.lit("bad_json"))
-              .when(F.coalesce(mid_type != "STRING", F.lit(True)) | (F.length(mid) == 0), F.lit("no_mid"))
-              .when(~F.coalesce(_is_integer_ts(ts_type, ts_text), F.lit(False))
+              .when(F.coalesce(F.length("_mid"), F.lit(0)) == 0, F.lit("no_mid"))
+              .when(~F.coalesce(_is_integer_ts(F.col("_ts_type"), F.col("_ts_text")), F.lit(False))
                     | F.coalesce(ts_num < FIRST_MS, F.lit(False)), F.lit("bad_ts"))
               .when(F.coalesce(ts_num > limit_ms, F.lit(True)), F.lit("future_ts")))
-    out = parsed.select(
-        "msg_offset", "msg_partition", "msg_time", "value",
-        F.when(mid_type == "STRING", mid).alias("mid"),
-        *[F.col(f"_j.{c}").alias(c) for c in TEXT_FIELDS],
-        F.when(ts_num.between(FIRST_MS, LAST_MS), ts_num.cast("bigint")).alias("ts"),
-        reason.alias("reason"))
+    checked = F.struct(F.col("_mid").alias("mid"), F.when(ts_num.between(FIRST_MS, LAST_MS), ts_num.cast("bigint")).alias("ts"),
+                       reason.alias("reason"))
+    out = typed.select("msg_offset", "msg_partition", "msg_time", "value", "_j", F.explode(F.array(checked)).alias("_c")).select(
+        "msg_offset", "msg_partition", "msg_time", "value", "_c.mid", *[F.col(f"_j.{c}").alias(c) for c in TEXT_FIELDS],
+        "_c.ts", "_c.reason")
     return out.withColumn("log_date", utc_day("ts")).withColumn("log_hour", utc_hour("ts"))
 
 

@@ -28,6 +28,11 @@ def test_json_is_parsed_once_per_message(spark, small_dir):
     assert plan.count("from_json(") == 1
 
 
+def test_fields_are_checked_once_per_message(spark, small_dir):
+    # the type of the device and that of the time
+    assert _plan(queries.parse_launches(spark, small_dir)).count("schemaOfVariant(") == 2
+
+
 def test_reports_scan_each_table_once(spark, small_dir):
     for fn in (queries.hourly_comparison, queries.kpi_summary, queries.day_over_day, queries.dashboard_refresh,
                queries.metrics_history):
