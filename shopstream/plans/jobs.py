@@ -66,20 +66,23 @@ def merge_late_launches(spark: SparkSession, late: DataFrame, path: str, correct
     """Merge launches that came too late for the stream into the active-device table, and store the published hourly
     figures that this changes (partitioned by ``log_date``).  Returns the changed days.
 
-    Only the days of late launches are read, and only device-days that are new or begin earlier than stored are
-    appended: merging the same launches again appends nothing.
+    The late launches are computed once and held meanwhile.  Only their days are read, and only device-days that are
+    new or begin earlier than stored are appended: merging the same launches again appends nothing.
     """
-    found = launches.first_launch(late)
-    days = tables.touched_values(found, "log_date")
-    stored = read_active_devices(spark, path).where(F.col("log_date").isin(days))
-    with tables.staged(spark, activity.earlier_launches(found, stored), path, "log_date") as folder:
-        changed = spark.read.schema(launches.LAUNCH_TABLE_SCHEMA + ", old_hour STRING").parquet(folder)
-        touched = tables.touched_values(changed, "log_date")
-        if touched:
-            tables.overwrite_partitions(spark, activity.corrected_hours(
-                stored.where(F.col("log_date").isin(touched)), changed), corrections, "log_date")
-            tables.append(changed.drop("old_hour"), path, "log_date")
-    return touched
+    found = launches.first_launch(late).persist()
+    try:
+        days = tables.touched_values(found, "log_date")
+        stored = read_active_devices(spark, path).where(F.col("log_date").isin(days))
+        with tables.staged(spark, activity.earlier_launches(found, stored), path, "log_date") as folder:
+            changed = spark.read.schema(launches.LAUNCH_TABLE_SCHEMA + ", old_hour STRING").parquet(folder)
+            touched = tables.touched_values(changed, "log_date")
+            if touched:
+                tables.overwrite_partitions(spark, activity.corrected_hours(
+                    stored.where(F.col("log_date").isin(touched)), changed), corrections, "log_date")
+                tables.append(changed.drop("old_hour"), path, "log_date")
+        return touched
+    finally:
+        found.unpersist()
 
 
 def read_corrections(spark: SparkSession, path: str) -> DataFrame:

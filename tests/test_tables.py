@@ -195,3 +195,17 @@ def test_first_days_move_back_but_never_forward(spark, work_dir):
     assert {tuple(r) for r in found.collect()} == {("a", "2026-03-01"), ("b", "2026-03-02"), ("c", "2026-03-03")}
     assert {tuple(r) for r in activity.new_devices_of(found).collect()} == {
         ("2026-03-01", 1), ("2026-03-02", 1), ("2026-03-03", 1)}
+
+
+def test_late_launches_are_read_once(spark, work_dir):
+    path, read = f"{work_dir}/active", spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(mid):
+        read.add(1)
+        return mid
+
+    jobs.write_active_devices(spark, _active(spark, ("a", "d1", "09")), path)
+    late = _active(spark, ("a", "d1", "07"), ("b", "d1", "10")).withColumn("mid", counted("mid"))
+    assert jobs.merge_late_launches(spark, late, path, f"{work_dir}/corrections") == ["d1"]
+    assert read.value == 2
