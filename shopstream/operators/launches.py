@@ -83,8 +83,12 @@ def classify_launches(msgs: DataFrame) -> DataFrame:
 
 
 def one_per_message(df: DataFrame) -> DataFrame:
-    """Rows landed twice share a ``msg_offset``; keep one row per message."""
-    return df.dropDuplicates(["msg_offset"])
+    """Rows landed twice share a ``msg_offset``; keep one row per message.
+
+    Copies are rare, so combining them before the shuffle would sort every task's whole rows for nothing: rows are
+    dealt by message first and sorted once.
+    """
+    return df.repartition("msg_offset").dropDuplicates(["msg_offset"])
 
 
 def valid_launches(msgs: DataFrame, *, per_message: bool = True) -> DataFrame:

@@ -33,6 +33,10 @@ def test_fields_are_checked_once_per_message(spark, small_dir):
     assert _plan(queries.parse_launches(spark, small_dir)).count("schemaOfVariant(") == 2
 
 
+def test_copies_are_removed_by_one_sort(spark, small_dir):
+    assert len(re.findall(r"\bSort \[", _plan(queries.parse_launches(spark, small_dir)).split("Initial Plan")[0])) == 1
+
+
 def test_reports_scan_each_table_once(spark, small_dir):
     for fn in (queries.hourly_comparison, queries.kpi_summary, queries.day_over_day, queries.dashboard_refresh,
                queries.metrics_history):
