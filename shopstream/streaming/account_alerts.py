@@ -1,20 +1,20 @@
 """Alerts on devices that are used with several accounts within minutes.
 
 Who abuses offers that hold once per account signs in with one account after the
-other on the same device.  The stream joins the launches of a device with each
-other: a launch meets those of other accounts in the minutes before it.  State is
-one row per launch, which a watermark on the launch time evicts, and a device's
-launches are keyed by time slots too, so that a device that sends very many of them
-is spread over the tasks.
-
-Each micro-batch appends the accounts that it has found to a day-partitioned table.
-A launch that arrives late can add an account to an alert that is stored already,
-so the reader unites the rows of an alert.  A repeated batch changes nothing.
+other on the same device.  The stream gathers the launches of a device by stretches
+of time, each with the minutes before it, so every launch meets those of other
+accounts in the minutes before it.  A message is parsed once.  State is one row per
+device and stretch, which a watermark on the launch time evicts, and a device that
+sends very many launches is spread over the tasks by its stretches.
+
+Each micro-batch appends the alerts that it has raised or changed to a day-partitioned
+table.  A launch that arrives late can add an account to an alert that is stored
+already, so the reader unites the rows of an alert.  A repeated batch changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,22 +26,38 @@ from shopstream.sources.topics import read_topic
 from shopstream.streaming import DEFAULT_TRIGGER
 from shopstream.streaming.dau import LATENESS
 
+MS_PER_MINUTE = 60_000
+# length of a stretch in windows: state holds a launch twice only if it lies in the last window of its stretch
+STRETCH = 12
 ALERT_SCHEMA = "mid STRING, ts BIGINT, uids ARRAY<STRING>, log_date STRING"
 
 
-def accounts_together(valid: DataFrame, minutes: int = 5, lateness: str = LATENESS) -> DataFrame:
-    """Pairs of accounts on one device: each launch (``mid``, ``ts``, ``uid``) with the ``other`` account of a launch
-    that is less than ``minutes`` older, or as old.  Launches without an account take no part.
+def launches_together(valid: DataFrame, minutes: int = 5, lateness: str = LATENESS) -> DataFrame:
+    """The launches (``ts``, ``uid``, and when they were ``seen``) of each device in each stretch of time and in the
+    ``minutes`` before it.  Launches without an account take no part.
     """
-    slot = F.floor(F.col("ts") / F.lit(minutes * 60_000))
-    known = (valid.where(F.length("uid") > 0).select("mid", "uid", "ts", F.timestamp_millis("ts").alias("at"))
+    known = (valid.where(F.length("uid") > 0)
+             .select("mid", F.timestamp_millis("ts").alias("at"), F.struct("ts", "uid", F.current_timestamp().alias("seen")).alias("launch"))
              .withWatermark("at", lateness))
-    later = known.select("mid", "uid", "ts", "at", slot.alias("slot"))
-    # the minutes before a launch lie in its own slot and the one before
-    earlier = known.select(F.col("mid").alias("other_mid"), F.col("uid").alias("other"), F.col("at").alias("other_at"),
-                           F.explode(F.array(slot, slot + 1)).alias("other_slot"))
-    return later.join(earlier, F.expr(f"""mid = other_mid AND slot = other_slot AND uid <> other
-        AND other_at <= at AND other_at > at - INTERVAL {minutes} MINUTES""")).select("mid", "ts", "uid", "other")
+    stretch = minutes * STRETCH
+    return (known.groupBy("mid", F.window("at", f"{stretch + minutes} minutes", f"{stretch} minutes").alias("stretch"))
+            .agg(F.collect_set("launch").alias("launches")))
+
+
+def raised_alerts(together: DataFrame, minutes: int = 5) -> DataFrame:
+    """Alerts (``mid``, ``ts``, ``uids``) out of the stretches that a micro-batch has changed: the accounts of all launches
+    that are less than ``minutes`` older than a launch, or as old.  Windows without a launch that is new are left out.
+    """
+    shared = together.where(F.size(F.array_distinct("launches.uid")) > 1).select("mid", "stretch", F.explode("launches").alias("_l"))
+    # a copy that comes later is no new launch
+    rows = shared.groupBy("mid", "stretch", "_l.ts", "_l.uid").agg(F.min("_l.seen").alias("first"), F.max("_l.seen").alias("last"))
+    device = Window.partitionBy("mid", "stretch")
+    near = device.orderBy("ts").rangeBetween(1 - minutes * MS_PER_MINUTE, Window.currentRow)
+    found = rows.select("mid", "stretch", "ts", F.collect_set("uid").over(near).alias("uids"),
+                        (F.max("first").over(near) == F.max("last").over(device)).alias("new"))
+    # launches of the minutes before the stretch have their alerts in the one before
+    own = F.col("ts") >= F.unix_millis("stretch.start") + minutes * MS_PER_MINUTE
+    return _united(found.where(F.col("new") & own & (F.size("uids") > 1)))
 
 
 def _united(rows: DataFrame) -> DataFrame:
@@ -57,10 +73,9 @@ def account_alert_stream_job(spark: SparkSession, source: str | None, table: str
     valid = launches.classify_launches(raw).where(F.col("reason").isNull())
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        found = _united(batch.select("mid", "ts", F.array("uid", "other").alias("uids")))
-        append_batch(found.withColumn("log_date", utc_day("ts")), table, "log_date")
+        append_batch(raised_alerts(batch, minutes).withColumn("log_date", utc_day("ts")), table, "log_date")
 
-    return [accounts_together(valid, minutes, lateness).writeStream.outputMode("append").foreachBatch(store)
+    return [launches_together(valid, minutes, lateness).writeStream.outputMode("update").foreachBatch(store)
             .option("checkpointLocation", f"{checkpoint}/account_alerts").trigger(**(trigger or DEFAULT_TRIGGER)).start()]
 
 

@@ -153,6 +153,19 @@ def test_account_alerts_name_the_accounts_of_each_window(spark, work_dir):
     assert read_account_alerts(spark, f"{w}/alerts", accounts=3).count() == 1
 
 
+def test_account_alerts_read_messages_once_and_are_stored_once(spark, work_dir):
+    """Invented launches of one device, which arrive twice."""
+    w = work_dir
+    rows = [(i, 0, dt.datetime(2024, 1, 2, 10), json.dumps({"mid": "a", "uid": str(i), "ts": _ms(f"2024-01-02 09:5{i}:00")}))
+            for i in (8, 9)]
+    for _ in range(2):
+        spark.createDataFrame(rows, TOPIC).write.mode("append").parquet(f"{w}/in")
+        started = account_alert_stream_job(spark, f"{w}/in", f"{w}/alerts", f"{w}/cp", trigger=DRAIN)
+        await_all(started)
+        assert sum(p["numInputRows"] for q in started for p in q.recentProgress) == len(rows)
+        assert spark.read.parquet(f"{w}/alerts").count() == 1
+
+
 def test_a_changed_profile_updates_its_orders_from_their_buckets_alone(spark, work_dir):
     """Invented orders of two buyers. Before the profile changes, the buckets of other orders are made unreadable."""
     w = work_dir
