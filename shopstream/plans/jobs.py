@@ -57,6 +57,11 @@ def read_active_devices(spark: SparkSession, path: str) -> DataFrame:
     return launches.first_launch(tables.read_table(spark, path, launches.LAUNCH_TABLE_SCHEMA))
 
 
+def read_first_hours(spark: SparkSession, path: str) -> DataFrame:
+    """Devices of the active-device table with the hour of their first launch: all that device figures need."""
+    return launches.first_hours(tables.read_table(spark, path, launches.LAUNCH_TABLE_SCHEMA))
+
+
 def compact_active_devices(spark: SparkSession, path: str, days: list) -> None:
     """Leave one row per device in the given days, once the stream has closed them."""
     tables.compact(spark, path, launches.LAUNCH_TABLE_SCHEMA, "log_date", days, launches.first_launch)

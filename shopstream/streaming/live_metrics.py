@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators.changes import REVENUE_COLUMNS
-from shopstream.plans.jobs import read_active_devices, read_orders
+from shopstream.plans.jobs import read_first_hours, read_orders
 from shopstream.streaming import summary
 from shopstream.streaming.dau import dau_stream_job
 from shopstream.streaming.orders import order_stream_job
@@ -21,7 +21,7 @@ def live_metrics_job(spark: SparkSession, launch_source: str | None, change_log_
     active_table, orders_table, summary_table = f"{root}/active_devices", f"{root}/orders", f"{root}/summary"
 
     def after_launches(s: SparkSession, days: list) -> None:
-        summary.refresh_dau(s, read_active_devices(s, active_table), days, summary_table)
+        summary.refresh_dau(s, read_first_hours(s, active_table), days, summary_table)
 
     def after_orders(s: SparkSession, days: list) -> None:
         summary.refresh_revenue(s, read_orders(s, orders_table, REVENUE_COLUMNS), days, summary_table)

@@ -49,6 +49,14 @@ def test_search_scans_the_collection_for_statistics_and_for_hits(spark, small_di
     assert _plan(queries.bool_search(spark, small_dir)).count("student_docs.parquet") == 2
 
 
+def test_hours_of_first_launches_read_no_whole_launches(spark, small_dir, work_dir):
+    jobs.backfill_active_devices(spark, f"{small_dir}/launch_msgs.parquet", f"{work_dir}/active", f"{work_dir}/lrej")
+    hours = jobs.read_first_hours(spark, f"{work_dir}/active")
+    assert re.search(r"ReadSchema: struct<mid:string,ts:bigint>", _plan(hours))
+    active = jobs.read_active_devices(spark, f"{work_dir}/active")
+    assert sorted(map(tuple, hours.collect())) == sorted(map(tuple, active.select(*hours.columns).collect()))
+
+
 def test_day_filter_prunes_stored_partitions(spark, small_dir, work_dir):
     jobs.backfill_orders(spark, f"{small_dir}/binlog_entries.parquet", f"{work_dir}/orders", f"{work_dir}/rej")
     jobs.backfill_active_devices(spark, f"{small_dir}/launch_msgs.parquet", f"{work_dir}/active",
